@@ -14,6 +14,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,9 @@ from pyspark.sql import types as T
 APPEND = "append"
 REPEAT_SAFE = "repeat_safe"
 
+# Rows per output file when publishing to a Parquet table.
+ROWS_PER_FILE = 2_000_000
+
 
 @dataclass
 class ParquetTable:
@@ -98,8 +102,8 @@ def _null_safe_match(left: DataFrame, right: DataFrame, key: Sequence[str]):
     return cond
 
 
-def publish(df: DataFrame, table, key: Sequence[str], mode: str = REPEAT_SAFE) -> DataFrame:
-    """Append result rows to a table; returns the rows actually appended.
+def publish(df: DataFrame, table, key: Sequence[str], mode: str = REPEAT_SAFE) -> None:
+    """Append result rows to a table.
 
     ``append`` writes every row. ``repeat_safe`` first drops rows whose key
     (NULL matching NULL) is already in the table, so publishing the same
@@ -107,26 +111,34 @@ def publish(df: DataFrame, table, key: Sequence[str], mode: str = REPEAT_SAFE) -
     new rows' time range are compared, so the check reads a window's worth
     of the table, not its whole history. It assumes one writer at a time
     and never revises a published value.
+
+    The rows are computed once and kept (memory, spilling to disk) while
+    they are compared and written, so the rows written are the rows
+    compared; the table's rows are read before any row is written.
     """
-    if mode == APPEND:
-        table.append(df)
-        return df
-    if mode != REPEAT_SAFE:
+    if mode not in (APPEND, REPEAT_SAFE):
         raise ValueError(f"unknown publish mode {mode!r}")
-    batch = df.checkpoint(eager=True)
-    # Bounds travel as epoch microseconds: years past 9999 occur in dirty data.
-    bounds = batch.agg(
-        F.min(F.unix_micros("timestamp")).alias("lo"), F.max(F.unix_micros("timestamp")).alias("hi")
-    ).first()
-    existing = table.read()
-    if bounds is not None and bounds["lo"] is not None:
-        lo = F.timestamp_micros(F.lit(bounds["lo"]))
-        hi = F.timestamp_micros(F.lit(bounds["hi"]))
-        existing = existing.where(F.col("timestamp").isNull() | F.col("timestamp").between(lo, hi))
-    existing = existing.select(*[F.col(k).alias(f"_existing_{k}") for k in key])
-    fresh = batch.join(existing, _null_safe_match(batch, existing, key), "left_anti")
-    # Materialise before appending, so the rows written are those compared
-    # and the append never reads the table it is writing.
-    fresh = fresh.checkpoint(eager=True)
-    table.append(fresh)
-    return fresh
+    batch = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        # Bounds travel as epoch microseconds: years past 9999 occur in dirty data.
+        stats = batch.agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.min(F.unix_micros("timestamp")).alias("lo"),
+            F.max(F.unix_micros("timestamp")).alias("hi"),
+        ).first()
+        if not stats["rows"]:
+            return
+        files = max(1, -(-stats["rows"] // ROWS_PER_FILE))
+        if mode == APPEND:
+            table.append(batch.coalesce(files))
+            return
+        existing = table.read()
+        if stats["lo"] is not None:
+            lo = F.timestamp_micros(F.lit(stats["lo"]))
+            hi = F.timestamp_micros(F.lit(stats["hi"]))
+            existing = existing.where(F.col("timestamp").isNull() | F.col("timestamp").between(lo, hi))
+        existing = existing.select(*[F.col(k).alias(f"_existing_{k}") for k in key])
+        fresh = batch.join(existing, _null_safe_match(batch, existing, key), "left_anti")
+        table.append(fresh.coalesce(files))
+    finally:
+        batch.unpersist()
