@@ -37,7 +37,7 @@ class ParquetTable:
 
     def read(self) -> DataFrame:
         try:
-            return self.spark.read.schema(self.schema).parquet(self.path)
+            return self.spark.read.schema(self.schema).parquet(self.path).select(*self.schema.fieldNames())
         except AnalysisException as err:
             if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
                 return self.spark.createDataFrame([], self.schema)
@@ -49,6 +49,22 @@ class ParquetTable:
     def overwrite(self, df: DataFrame) -> None:
         df.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(self.path)
 
+    def write_micro_batch(self, df: DataFrame, batch_id: int) -> None:
+        """Write one micro-batch's rows under its own ``batch_id=`` folder.
+
+        Spark re-runs a failed micro-batch with the same id and the same
+        rows, so overwriting that folder makes a retried or re-delivered
+        batch replace itself instead of adding rows, with no read of the
+        table. :meth:`read` leaves the folder column out.
+        """
+        batch = df.select(*self.schema.fieldNames()).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            rows = batch.count()
+            files = max(1, -(-rows // ROWS_PER_FILE))
+            batch.coalesce(files).write.mode("overwrite").parquet(f"{self.path.rstrip('/')}/batch_id={batch_id}")
+        finally:
+            batch.unpersist()
+
 
 @dataclass
 class JdbcTable:

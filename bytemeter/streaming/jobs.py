@@ -88,10 +88,19 @@ def five_minute_totals(records: DataFrame, users: DataFrame) -> DataFrame:
 
 
 def totals_sink(table, mode: str = REPEAT_SAFE) -> Callable[[DataFrame, int], None]:
-    """foreachBatch callback publishing a micro-batch's emitted windows."""
+    """foreachBatch callback publishing a micro-batch's emitted windows.
+
+    In repeat-safe mode a table that can key writes by micro-batch (a
+    Parquet folder) gets one folder per batch id, which a retry replaces;
+    any other table (JDBC) gets the key comparison of :func:`publish`.
+    """
+    by_batch = mode == REPEAT_SAFE and hasattr(table, "write_micro_batch")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        publish(batch, table, schemas.METRIC_KEY, mode)
+        if by_batch:
+            table.write_micro_batch(batch, batch_id)
+        else:
+            publish(batch, table, schemas.METRIC_KEY, mode)
 
     return sink
 
