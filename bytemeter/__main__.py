@@ -36,7 +36,8 @@ def _table(spark, args, name: str, path: str | None, schema):
     return ParquetTable(spark, path, schema)
 
 
-def main(argv: list[str] | None = None) -> None:
+def main(argv: list[str] | None = None, spark=None) -> None:
+    """Run one job; ``spark`` is an existing session to use instead of a new one."""
     parser = argparse.ArgumentParser(prog="bytemeter", description=__doc__.splitlines()[0])
     parser.add_argument("job", choices=["provision", "hourly", "backfill", "stream"])
     parser.add_argument("--master", help="Spark master; default from spark-submit")
@@ -63,7 +64,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--jdbc-driver")
     args = parser.parse_args(argv)
 
-    spark = build_session("bytemeter-" + args.job, args.master)
+    spark = spark or build_session("bytemeter-" + args.job, args.master)
     mode = APPEND if args.append else REPEAT_SAFE
 
     if args.job == "provision":
