@@ -25,12 +25,14 @@ from bytemeter import schemas
 BROADCAST_MAX_USERS = 2_000_000
 
 
-def should_broadcast(users: DataFrame, max_rows: int = BROADCAST_MAX_USERS) -> bool:
+def should_broadcast(users: DataFrame, max_rows: int | None = None) -> bool:
     """Whether the user store is small enough to send to every task.
 
-    Counts rows up to one past the limit, so a huge store costs no full count.
+    Counts rows up to one past the limit (default :data:`BROADCAST_MAX_USERS`),
+    so a huge store costs no full count.
     """
-    return users.limit(max_rows + 1).count() <= max_rows
+    limit = BROADCAST_MAX_USERS if max_rows is None else max_rows
+    return users.limit(limit + 1).count() <= limit
 
 
 def join_users(

@@ -16,7 +16,7 @@ from bytemeter import schemas
 from bytemeter.functions.decode import decode_messages, rejected_records
 from bytemeter.functions.time import HOUR_SECONDS, parse_hour
 from bytemeter.operators.enrich import join_users
-from bytemeter.operators.metrics import byte_totals, quota_violations
+from bytemeter.operators.metrics import known_user_quota_violations, known_user_totals
 from bytemeter.plans.reports import DEFAULT_HOUR
 from bytemeter.sources.tables import Tables
 
@@ -66,14 +66,14 @@ def feed_offset_audit(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def _feed_hour(spark: SparkSession, root: str, hour: str) -> DataFrame:
-    """Decoded messages of known users whose event time lies in one UTC hour."""
+def _feed_hour(spark: SparkSession, root: str, hour: str) -> tuple[DataFrame, DataFrame]:
+    """Decoded messages whose event time lies in one UTC hour, and the users."""
     h = parse_hour(hour)
     t = Tables(spark, root)
     messages = decode_messages(t.device_feed()).where(
         (F.col("timestamp") >= h.start_seconds) & (F.col("timestamp") < h.start_seconds + HOUR_SECONDS)
     )
-    return join_users(messages, t.users(), keep=schemas.MESSAGE_FIELDS)
+    return messages, t.users()
 
 
 def feed_hourly_usage(spark: SparkSession, root: str, hour: str = DEFAULT_HOUR) -> DataFrame:
@@ -82,9 +82,9 @@ def feed_hourly_usage(spark: SparkSession, root: str, hour: str = DEFAULT_HOUR)
     Every record of the hour counts, however late it arrived: this is what
     the hourly job reads once the stream has archived the whole feed.
     """
-    return byte_totals(_feed_hour(spark, root, hour), HOUR_SECONDS)
+    return known_user_totals(*_feed_hour(spark, root, hour), HOUR_SECONDS)
 
 
 def feed_hourly_quota_violations(spark: SparkSession, root: str, hour: str = DEFAULT_HOUR) -> DataFrame:
     """Quota report for one hour, straight from the feed, late arrivals included."""
-    return quota_violations(_feed_hour(spark, root, hour), HOUR_SECONDS)
+    return known_user_quota_violations(*_feed_hour(spark, root, hour), HOUR_SECONDS)

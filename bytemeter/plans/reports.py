@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from bytemeter import schemas
 from bytemeter.functions.time import FIVE_MINUTES_SECONDS, HOUR_SECONDS
 from bytemeter.operators.enrich import join_users, unknown_user_rows
-from bytemeter.operators.metrics import byte_totals, quota_violations
+from bytemeter.operators.metrics import known_user_quota_violations, known_user_totals
 from bytemeter.operators.users import load_rejects
 from bytemeter.sources.archive import filed_rows, hour_slice, unfiled_rows
 from bytemeter.sources.tables import Tables
@@ -51,8 +51,7 @@ def subscriber_load_rejects(spark: SparkSession, root: str) -> DataFrame:
 
 def _hour_totals(spark: SparkSession, root: str, hour: str, metric: str) -> DataFrame:
     t = Tables(spark, root)
-    enriched = join_users(hour_slice(t.usage_archive(), hour), t.users(), keep=schemas.MESSAGE_FIELDS)
-    return byte_totals(enriched, HOUR_SECONDS, [metric])
+    return known_user_totals(hour_slice(t.usage_archive(), hour), t.users(), HOUR_SECONDS, [metric])
 
 
 def hourly_bytes_by_antenna(spark: SparkSession, root: str, hour: str = DEFAULT_HOUR) -> DataFrame:
@@ -73,15 +72,13 @@ def hourly_bytes_by_user(spark: SparkSession, root: str, hour: str = DEFAULT_HOU
 def hourly_quota_violations(spark: SparkSession, root: str, hour: str = DEFAULT_HOUR) -> DataFrame:
     """Emails and quotas whose pooled usage in one archived hour went over."""
     t = Tables(spark, root)
-    enriched = join_users(hour_slice(t.usage_archive(), hour), t.users(), keep=["timestamp", "bytes"])
-    return quota_violations(enriched, HOUR_SECONDS)
+    return known_user_quota_violations(hour_slice(t.usage_archive(), hour), t.users(), HOUR_SECONDS)
 
 
 def quota_violations_all_hours(spark: SparkSession, root: str) -> DataFrame:
     """The quota report of every archived hour in one pass."""
     t = Tables(spark, root)
-    enriched = join_users(filed_rows(t.usage_archive()), t.users(), keep=["timestamp", "bytes"])
-    return quota_violations(enriched, HOUR_SECONDS)
+    return known_user_quota_violations(filed_rows(t.usage_archive()), t.users(), HOUR_SECONDS)
 
 
 def historical_quota_violations(spark: SparkSession, root: str) -> DataFrame:
@@ -90,8 +87,7 @@ def historical_quota_violations(spark: SparkSession, root: str) -> DataFrame:
     Users have no history, so a past hour is judged by the current quotas.
     """
     t = Tables(spark, root)
-    enriched = join_users(filed_rows(t.historical_usage()), t.users(), keep=["timestamp", "bytes"])
-    return quota_violations(enriched, HOUR_SECONDS)
+    return known_user_quota_violations(filed_rows(t.historical_usage()), t.users(), HOUR_SECONDS)
 
 
 def five_minute_metrics_batch(spark: SparkSession, root: str) -> DataFrame:
@@ -101,19 +97,16 @@ def five_minute_metrics_batch(spark: SparkSession, root: str) -> DataFrame:
     watermark dropped and every window the stream left open.
     """
     t = Tables(spark, root)
-    enriched = join_users(t.usage_archive(), t.users(), keep=schemas.MESSAGE_FIELDS)
-    return byte_totals(enriched, FIVE_MINUTES_SECONDS)
+    return known_user_totals(t.usage_archive(), t.users(), FIVE_MINUTES_SECONDS)
 
 
 def historical_hourly_metrics(spark: SparkSession, root: str) -> DataFrame:
     """Hourly totals per antenna, app and user rebuilt from the historical store."""
     t = Tables(spark, root)
-    enriched = join_users(filed_rows(t.historical_usage()), t.users(), keep=schemas.MESSAGE_FIELDS)
-    return byte_totals(enriched, HOUR_SECONDS)
+    return known_user_totals(filed_rows(t.historical_usage()), t.users(), HOUR_SECONDS)
 
 
 def all_hours_metrics(spark: SparkSession, root: str) -> DataFrame:
     """Hourly totals per antenna, app and user for every archived hour."""
     t = Tables(spark, root)
-    enriched = join_users(filed_rows(t.usage_archive()), t.users(), keep=schemas.MESSAGE_FIELDS)
-    return byte_totals(enriched, HOUR_SECONDS)
+    return known_user_totals(filed_rows(t.usage_archive()), t.users(), HOUR_SECONDS)
