@@ -64,7 +64,13 @@ def with_decoded(records: DataFrame, keep: list[str] | None = None) -> DataFrame
     Works on batch and streaming DataFrames alike.
     """
     keep = records.columns if keep is None else keep
-    parsed = records.select(*keep, *([] if "value" in keep else ["value"]), parse_value(F.col("value")).alias("_m"))
+    # Parse inside a one-row generator: filters on the parsed fields then stay
+    # above it instead of being pushed below and re-parsing every record.
+    parsed = records.select(
+        *keep,
+        *([] if "value" in keep else ["value"]),
+        F.inline(F.array(F.struct(parse_value(F.col("value")).alias("_m")))),
+    )
     return parsed.select(
         *keep,
         *[F.col("_m").getField(c).alias(c) for c in schemas.MESSAGE_FIELDS],

@@ -97,3 +97,16 @@ def test_matches_brute_force(spark, users, messages, width):
     }
     assert got_quota == brute_quota(messages, expected_users, width)
     enriched.unpersist()
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(messages=message_rows)
+def test_three_metric_types_total_the_same_per_window(spark, messages):
+    """With no NULL bytes, antenna, app and user totals agree in every window."""
+    rows = [m for m in messages if m[4] is not None]
+    users = spark.createDataFrame([(i, "n", "e", 1) for i in IDS if i is not None], schemas.USERS)
+    enriched = join_users(spark.createDataFrame(rows, schemas.MESSAGE), users, keep=schemas.MESSAGE_FIELDS)
+    per_type = defaultdict(dict)
+    for r in byte_totals(enriched, 300).groupBy("type", "timestamp").sum("value").collect():
+        per_type[r["type"]][r["timestamp"]] = r["sum(value)"]
+    assert len({tuple(sorted(v.items())) for v in per_type.values()}) <= 1
