@@ -155,6 +155,8 @@ def publish(df: DataFrame, table, key: Sequence[str], mode: str = REPEAT_SAFE) -
             existing = existing.where(F.col("timestamp").isNull() | F.col("timestamp").between(lo, hi))
         existing = existing.select(*[F.col(k).alias(f"_existing_{k}") for k in key])
         fresh = batch.join(existing, _null_safe_match(batch, existing, key), "left_anti")
-        table.append(fresh.coalesce(files))
+        # Repartition, not coalesce: the comparison keeps its parallelism and
+        # only the write is cut down to a few files.
+        table.append(fresh.repartition(files))
     finally:
         batch.unpersist()
