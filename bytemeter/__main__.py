@@ -58,6 +58,9 @@ def main(argv: list[str] | None = None, spark=None) -> None:
     parser.add_argument("--starting-offsets", default="earliest")
     parser.add_argument("--tolerate-data-loss", action="store_true")
     parser.add_argument("--recorded-feed", help="replay a recorded topic table instead of Kafka")
+    parser.add_argument(
+        "--recorded-by-hour", action="store_true", help="the recording has one arrival_hour= folder per broker hour"
+    )
     parser.add_argument("--jdbc-url")
     parser.add_argument("--jdbc-user")
     parser.add_argument("--jdbc-password-env")
@@ -99,7 +102,12 @@ def main(argv: list[str] | None = None, spark=None) -> None:
     from bytemeter.streaming.jobs import StreamOutputs, drain, start_usage_job
 
     if args.recorded_feed:
-        records = replay_feed(spark, args.recorded_feed, fail_on_data_loss=not args.tolerate_data_loss)
+        records = replay_feed(
+            spark,
+            args.recorded_feed,
+            fail_on_data_loss=not args.tolerate_data_loss,
+            hour_partitioned=args.recorded_by_hour,
+        )
     else:
         records = read_kafka(
             spark,
