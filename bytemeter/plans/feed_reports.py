@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bytemeter import schemas
-from bytemeter.functions.decode import decode_messages, rejected_records
+from bytemeter.functions.decode import decode_messages, rejected_records, with_decoded
 from bytemeter.functions.time import HOUR_SECONDS, parse_hour
-from bytemeter.operators.enrich import join_users
+from bytemeter.operators.enrich import join_users, unknown_user_rows
 from bytemeter.operators.metrics import known_user_quota_violations, known_user_totals
 from bytemeter.plans.reports import DEFAULT_HOUR
 from bytemeter.sources.tables import Tables
@@ -37,6 +37,17 @@ def enrich_feed(spark: SparkSession, root: str) -> DataFrame:
     return join_users(decode_messages(t.device_feed()), t.users(), keep=schemas.MESSAGE_FIELDS)
 
 
+def feed_unknown_user_traffic(spark: SparkSession, root: str) -> DataFrame:
+    """Decoded feed messages of ids that match no user, with their broker time.
+
+    The stream archives these but its totals and its watermark never see
+    them; per broker hour they show how much traffic provisioning misses.
+    """
+    t = Tables(spark, root)
+    accepted = with_decoded(t.device_feed(), keep=["kafka_time"]).where(~F.col("rejected"))
+    return unknown_user_rows(accepted.select(*schemas.MESSAGE_FIELDS, "kafka_time"), t.users())
+
+
 def feed_offset_audit(spark: SparkSession, root: str) -> DataFrame:
     """Per topic partition: offset range, offsets never seen, extra deliveries.
 
