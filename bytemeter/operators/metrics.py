@@ -97,6 +97,21 @@ def _pre_aggregated(messages: DataFrame, keys: list[str], width_seconds: int) ->
     )
 
 
+def quota_usage_near_limit(enriched: DataFrame, share: float, width_seconds: int = HOUR_SECONDS) -> DataFrame:
+    """Emails and quotas whose pooled usage in a window reached ``share`` of the quota without passing it.
+
+    The early warning before the quota report: ``share`` * quota <= usage <=
+    quota. A NULL usage or quota never qualifies.
+    """
+    return (
+        enriched.where(F.col("timestamp").isNotNull())
+        .groupBy(window_start("timestamp", width_seconds).alias("timestamp"), "email", "quota")
+        .agg(F.sum("bytes").alias("usage"))
+        .where((F.col("usage") >= F.col("quota") * F.lit(share)) & (F.col("usage") <= F.col("quota")))
+        .select(*schemas.QUOTA_COLUMNS)
+    )
+
+
 def known_user_totals(
     messages: DataFrame,
     users: DataFrame,

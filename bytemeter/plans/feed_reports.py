@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from bytemeter import schemas
 from bytemeter.functions.decode import decode_messages, rejected_records, with_decoded
-from bytemeter.functions.time import HOUR_SECONDS, parse_hour
+from bytemeter.functions.time import HOUR_SECONDS, calendar_columns, parse_hour
 from bytemeter.operators.enrich import join_users, unknown_user_rows
 from bytemeter.operators.metrics import known_user_quota_violations, known_user_totals
 from bytemeter.plans.reports import DEFAULT_HOUR
@@ -99,3 +99,33 @@ def feed_hourly_usage(spark: SparkSession, root: str, hour: str = DEFAULT_HOUR)
 def feed_hourly_quota_violations(spark: SparkSession, root: str, hour: str = DEFAULT_HOUR) -> DataFrame:
     """Quota report for one hour, straight from the feed, late arrivals included."""
     return known_user_quota_violations(*_feed_hour(spark, root, hour), HOUR_SECONDS)
+
+
+def archive_vs_feed_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Per UTC hour partition: rows the archive holds beside rows the feed decodes.
+
+    A shortfall points at records lost between the topic and the archive, a
+    surplus at re-delivered records archived twice. Rows with no event time
+    form the NULL partition on both sides.
+    """
+    t = Tables(spark, root)
+    keys = list(schemas.PARTITION_COLUMNS)
+    archived = t.usage_archive().groupBy(*keys).agg(F.count(F.lit(1)).alias("archive_rows"))
+    decoded = (
+        decode_messages(t.device_feed())
+        .select(*calendar_columns("timestamp"))
+        .groupBy(*keys)
+        .agg(F.count(F.lit(1)).alias("feed_rows"))
+    )
+    feed_side = decoded.select(*[F.col(k).alias(f"feed_{k}") for k in keys], "feed_rows")
+    cond = None
+    for k in keys:
+        term = archived[k].eqNullSafe(feed_side[f"feed_{k}"])
+        cond = term if cond is None else cond & term
+    both = archived.join(feed_side, cond, "full_outer")
+    return both.select(
+        *[F.coalesce(F.col(k), F.col(f"feed_{k}")).alias(k) for k in keys],
+        F.coalesce("archive_rows", F.lit(0)).alias("archive_rows"),
+        F.coalesce("feed_rows", F.lit(0)).alias("feed_rows"),
+        (F.coalesce("archive_rows", F.lit(0)) - F.coalesce("feed_rows", F.lit(0))).alias("difference"),
+    )

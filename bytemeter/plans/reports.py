@@ -14,6 +14,7 @@ from bytemeter import schemas
 from bytemeter.functions.time import FIVE_MINUTES_SECONDS, HOUR_SECONDS
 from bytemeter.operators.enrich import join_users, unknown_user_rows
 from bytemeter.operators.metrics import known_user_quota_violations, known_user_totals
+from bytemeter.operators.metrics import quota_usage_near_limit as near_limit
 from bytemeter.operators.users import load_rejects
 from bytemeter.sources.archive import filed_rows, hour_slice, unfiled_rows
 from bytemeter.sources.tables import Tables
@@ -110,3 +111,14 @@ def all_hours_metrics(spark: SparkSession, root: str) -> DataFrame:
     """Hourly totals per antenna, app and user for every archived hour."""
     t = Tables(spark, root)
     return known_user_totals(filed_rows(t.usage_archive()), t.users(), HOUR_SECONDS)
+
+
+# Share of the hourly quota from which usage is reported as near the limit.
+NEAR_LIMIT_SHARE = 0.8
+
+
+def quota_usage_near_limit(spark: SparkSession, root: str, share: float = NEAR_LIMIT_SHARE) -> DataFrame:
+    """Per archived hour, emails and quotas at or above ``share`` of the quota but not over it."""
+    t = Tables(spark, root)
+    enriched = join_users(filed_rows(t.usage_archive()), t.users(), keep=["timestamp", "bytes"])
+    return near_limit(enriched, share, HOUR_SECONDS)
