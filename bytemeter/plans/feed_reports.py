@@ -129,3 +129,39 @@ def archive_vs_feed_reconciliation(spark: SparkSession, root: str) -> DataFrame:
         F.coalesce("feed_rows", F.lit(0)).alias("feed_rows"),
         (F.coalesce("archive_rows", F.lit(0)) - F.coalesce("feed_rows", F.lit(0))).alias("difference"),
     )
+
+
+# Arrival-delay bands, upper bounds in seconds (exclusive), and their labels.
+DELAY_BANDS = [
+    (0, "early"),
+    (60, "under 1 min"),
+    (360, "1 to 6 min"),
+    (3600, "6 to 60 min"),
+    (86400, "1 to 24 h"),
+]
+LAST_BAND = "24 h or more"
+
+
+def arrival_delay_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Per broker hour, decoded messages counted by how late they arrived.
+
+    Delay is broker time minus event time, in whole seconds; messages with
+    no event time are left out. The profile shows how much traffic a
+    watermark of a given delay would drop.
+    """
+    accepted = with_decoded(Tables(spark, root).device_feed(), keep=["kafka_time"]).where(
+        ~F.col("rejected") & F.col("timestamp").isNotNull()
+    )
+    arrival = F.unix_seconds("kafka_time")
+    delay = arrival - F.col("timestamp")
+    band = F.lit(LAST_BAND)
+    for bound, label in reversed(DELAY_BANDS):
+        band = F.when(delay < bound, F.lit(label)).otherwise(band)
+    return (
+        accepted.select(
+            F.timestamp_seconds(arrival - F.pmod(arrival, F.lit(HOUR_SECONDS))).alias("timestamp"),
+            band.alias("delay_band"),
+        )
+        .groupBy("timestamp", "delay_band")
+        .agg(F.count(F.lit(1)).alias("messages"))
+    )

@@ -8,10 +8,11 @@ hour that contains them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from bytemeter import schemas
-from bytemeter.functions.time import FIVE_MINUTES_SECONDS, HOUR_SECONDS
+from bytemeter.functions.time import DAY_SECONDS, FIVE_MINUTES_SECONDS, HOUR_SECONDS
 from bytemeter.operators.enrich import join_users, unknown_user_rows
 from bytemeter.operators.metrics import known_user_quota_violations, known_user_totals
 from bytemeter.operators.metrics import quota_usage_near_limit as near_limit
@@ -122,3 +123,21 @@ def quota_usage_near_limit(spark: SparkSession, root: str, share: float = NEAR_L
     t = Tables(spark, root)
     enriched = join_users(filed_rows(t.usage_archive()), t.users(), keep=["timestamp", "bytes"])
     return near_limit(enriched, share, HOUR_SECONDS)
+
+
+def antenna_peak_windows(spark: SparkSession, root: str) -> DataFrame:
+    """Per antenna and UTC day, the busiest 5-minute window of known users' traffic.
+
+    ``day`` is the start of the UTC day. Ranked after the 5-minute totals are built, so each (day, antenna) group
+    holds at most 288 windows however hot the antenna is. Windows whose
+    bytes are all NULL are not ranked; ties go to the earliest window.
+    """
+    t = Tables(spark, root)
+    totals = known_user_totals(t.usage_archive(), t.users(), FIVE_MINUTES_SECONDS, [schemas.ANTENNA_TOTAL])
+    seconds = F.unix_seconds("timestamp")
+    day = F.timestamp_seconds(seconds - F.pmod(seconds, F.lit(DAY_SECONDS)))
+    ranked = totals.where(F.col("value").isNotNull()).select(
+        day.alias("day"), F.col("id").alias("antenna_id"), "timestamp", "value"
+    )
+    order = Window.partitionBy("day", "antenna_id").orderBy(F.col("value").desc(), F.col("timestamp").asc())
+    return ranked.withColumn("rank", F.row_number().over(order)).where(F.col("rank") == 1).drop("rank")
