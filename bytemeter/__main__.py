@@ -55,7 +55,9 @@ def main(argv: list[str] | None = None, spark=None) -> None:
     parser.add_argument("--append", action="store_true", help="plain append instead of repeat-safe")
     parser.add_argument("--kafka-servers")
     parser.add_argument("--topic", default="devices")
-    parser.add_argument("--starting-offsets", default="earliest")
+    parser.add_argument(
+        "--starting-offsets", default="earliest", help="Kafka startingOffsets, or for a recording an ISO instant"
+    )
     parser.add_argument("--tolerate-data-loss", action="store_true")
     parser.add_argument("--recorded-feed", help="replay a recorded topic table instead of Kafka")
     parser.add_argument(
@@ -107,6 +109,7 @@ def main(argv: list[str] | None = None, spark=None) -> None:
             args.recorded_feed,
             fail_on_data_loss=not args.tolerate_data_loss,
             hour_partitioned=args.recorded_by_hour,
+            starting=args.starting_offsets,
         )
     else:
         records = read_kafka(

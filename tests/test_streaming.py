@@ -99,3 +99,14 @@ def test_lost_offsets_stop_the_read_unless_tolerated(spark, scratch):
         drain([start_totals(replay_feed(spark, path), users, _outputs(spark, scratch + "/a"))])
     out = _outputs(spark, scratch + "/b")
     drain([start_totals(replay_feed(spark, path, fail_on_data_loss=False), users, out)])
+
+
+def test_starting_position_skips_earlier_hours(spark, scratch, recorded):
+    path, _ = recorded
+    out = os.path.join(scratch, "raw")
+    records = replay_feed(spark, path, starting="2021-02-20T23:10:00Z")  # fourth broker hour on
+    query = records.writeStream.format("parquet").option("path", out).option(
+        "checkpointLocation", os.path.join(scratch, "raw-checkpoint")
+    ).start()
+    drain([query])
+    assert spark.read.parquet(out).count() == sum(len(b) for b in BATCHES[3:])
