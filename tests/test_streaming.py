@@ -110,3 +110,29 @@ def test_starting_position_skips_earlier_hours(spark, scratch, recorded):
     ).start()
     drain([query])
     assert spark.read.parquet(out).count() == sum(len(b) for b in BATCHES[3:])
+
+
+def test_recording_by_hour_replays_every_row_once(spark, scratch, recorded):
+    from collections import Counter
+
+    from bytemeter.sources.feed import record_by_hour
+
+    path, _ = recorded
+    table = spark.read.parquet(path)
+    # Repeat some records, as a re-read after an offset reset delivers them again.
+    doubled = table.unionByName(table.where("offset < 3"))
+    by_hour = os.path.join(scratch, "by-hour")
+    record_by_hour(doubled, by_hour)
+    out = os.path.join(scratch, "replayed")
+    query = (
+        replay_feed(spark, by_hour, hour_partitioned=True, fail_on_data_loss=False)
+        .writeStream.format("parquet")
+        .option("path", out)
+        .option("checkpointLocation", os.path.join(scratch, "replayed-checkpoint"))
+        .start()
+    )
+    drain([query])
+    cols = list(schemas.FEED_COLUMNS)
+    assert Counter(tuple(r) for r in spark.read.parquet(out).select(*cols).collect()) == Counter(
+        tuple(r) for r in doubled.select(*cols).collect()
+    )
