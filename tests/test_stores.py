@@ -81,3 +81,16 @@ def test_loading_users_twice_changes_nothing(spark, scratch):
     # A later load with a new plan for u1 replaces it and keeps other users.
     load_users(spark.createDataFrame([("u1", "Ann", "a@example.com", 9), ("u5", "E", "e", 5)], schemas.USERS), store, rejects)
     assert sorted(tuple(r) for r in store.read().collect()) == [("u1", "Ann", "a@example.com", 9), ("u5", "E", "e", 5)]
+
+
+def test_micro_batch_delivered_twice_is_kept_once(spark, scratch):
+    from bytemeter.streaming.jobs import totals_sink
+
+    table = ParquetTable(spark, os.path.join(scratch, "bytes"), schemas.METRICS)
+    sink = totals_sink(table)
+    totals = byte_totals(messages(spark, ARCHIVE + [(20, None, "u3", None, None)]), 300)
+    sink(totals, 0)
+    sink(totals, 0)  # the same micro-batch again, as after a failed commit
+    sink(totals.where(F.col("type") == schemas.APP_TOTAL), 1)
+    assert table.read().columns == schemas.METRIC_COLUMNS
+    assert table.read().count() == totals.count() + totals.where(F.col("type") == schemas.APP_TOTAL).count()
