@@ -50,3 +50,10 @@ def test_batch_plans_run_no_python(spark, small):
 def test_three_metrics_share_one_shuffle(spark, small):
     plan = _plan(reports.five_minute_metrics_batch(spark, small))
     assert plan.count("Exchange hashpartitioning(timestamp") == 1
+
+
+def test_each_record_is_parsed_once(spark, small):
+    plan = _plan(feed_reports.decode_feed(spark, small))
+    physical = plan[plan.index("== Physical Plan ==") :] if "== Physical Plan ==" in plan else plan
+    assert physical.count("from_json(") == 1
+    assert "Generate inline" in physical
