@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from bytemeter.llm.storage import kept
 
 #: Letters a-z, digits and everything outside ASCII, in a text whose A-Z are lower-cased.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+WORD = r"[a-z0-9\x{80}-\x{10FFFF}]+"
 
 WINDOW_WORDS = 13
 
