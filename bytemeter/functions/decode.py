@@ -45,6 +45,18 @@ def parse_value(value: Column) -> Column:
     return F.from_json(value.cast("string"), _PARSE_SCHEMA, _JSON_OPTIONS)
 
 
+def is_one_object(text: Column) -> Column:
+    """True if nothing but white space follows the JSON object that ``text`` starts with.
+
+    The parser stops at the object's end. So the text is also put into an array,
+    where only a comma or ``]`` could follow unseen, and into an object, where only
+    a comma or ``}`` could; a comma changes the array's length. Nothing passes both.
+    """
+    in_object = F.from_json(F.concat(F.lit('{"m":'), text, F.lit(',"last":1}')), "last int")
+    in_array = F.json_array_length(F.concat(F.lit("["), text, F.lit("]")))
+    return F.coalesce((in_array == 1) & (in_object["last"] == 1), F.lit(False))
+
+
 def is_rejected(value: Column, parsed: Column) -> Column:
     """True for a record that does not decode; never NULL."""
     ts = parsed.getField("timestamp")
@@ -53,6 +65,7 @@ def is_rejected(value: Column, parsed: Column) -> Column:
         | ~F.is_valid_utf8(value.cast("string"))
         | parsed.isNull()
         | parsed.getField(_CORRUPT).isNotNull()
+        | ~is_one_object(value.cast("string"))
         | (ts.isNotNull() & ((ts < schemas.MIN_EVENT_SECONDS) | (ts > schemas.MAX_EVENT_SECONDS)))
     )
 

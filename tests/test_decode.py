@@ -34,6 +34,14 @@ CASES = [
     ('{app: "chat"}', True, None),
     ("{'app': 'chat'}", True, None),
     ('{"timestamp": 1, "id": "u1', True, None),
+    # made-up text after the object
+    ('{"bytes": 1} trailing', True, None),
+    ('{"bytes": 1}{"bytes": 2}', True, None),
+    ('{"bytes": 1}]', True, None),
+    ('{"bytes": 1}}', True, None),
+    ('{"bytes": 1},"last":1', True, None),
+    ('{"bytes": 1}],"y":[1', True, None),
+    (' {"bytes": 1} ', False, (None, None, None, None, 1)),
 ]
 
 
