@@ -29,7 +29,7 @@ ROWS_PER_FILE = 2_000_000
 
 @dataclass
 class ParquetTable:
-    """A table kept as Parquet files under one folder."""
+    """A table kept as Parquet files under one folder, at any depth."""
 
     spark: SparkSession
     path: str
@@ -37,7 +37,8 @@ class ParquetTable:
 
     def read(self) -> DataFrame:
         try:
-            return self.spark.read.schema(self.schema).parquet(self.path).select(*self.schema.fieldNames())
+            stored = self.spark.read.schema(self.schema).option("recursiveFileLookup", "true")
+            return stored.parquet(self.path).select(*self.schema.fieldNames())
         except AnalysisException as err:
             if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
                 return self.spark.createDataFrame([], self.schema)
@@ -49,19 +50,21 @@ class ParquetTable:
     def overwrite(self, df: DataFrame) -> None:
         df.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(self.path)
 
-    def write_micro_batch(self, df: DataFrame, batch_id: int) -> None:
-        """Write one micro-batch's rows under its own ``batch_id=`` folder.
+    def write_micro_batch(self, df: DataFrame, batch_id: int, query_id: str) -> None:
+        """Write one micro-batch's rows under a folder of its query and batch.
 
-        Spark re-runs a failed micro-batch with the same id and the same
-        rows, so overwriting that folder makes a retried or re-delivered
-        batch replace itself instead of adding rows, with no read of the
-        table. :meth:`read` leaves the folder column out.
+        Spark re-runs a failed micro-batch with the same ids and the same rows,
+        so overwriting that folder makes a retried or re-delivered batch replace
+        itself instead of adding rows, with no read of the table. A stream with a
+        new checkpoint has a new query id and leaves earlier totals alone. An
+        empty batch writes nothing.
         """
         batch = df.select(*self.schema.fieldNames()).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            rows = batch.count()
-            files = max(1, -(-rows // ROWS_PER_FILE))
-            batch.coalesce(files).write.mode("overwrite").parquet(f"{self.path.rstrip('/')}/batch_id={batch_id}")
+            if rows := batch.count():
+                files = -(-rows // ROWS_PER_FILE)
+                folder = f"{self.path.rstrip('/')}/query_id={query_id}/batch_id={batch_id}"
+                batch.coalesce(files).write.mode("overwrite").parquet(folder)
         finally:
             batch.unpersist()
 

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from bytemeter import schemas
-from bytemeter.functions.decode import with_decoded
+from bytemeter.functions.decode import rejected_records, with_decoded
 from bytemeter.functions.time import calendar_columns
 from bytemeter.operators.enrich import join_users
 from bytemeter.operators.metrics import tagged_keys
@@ -60,11 +60,6 @@ def archived_rows(records: DataFrame) -> DataFrame:
     return decoded.select(*schemas.MESSAGE_FIELDS, *calendar_columns("timestamp"))
 
 
-def rejected_rows(records: DataFrame) -> DataFrame:
-    decoded = with_decoded(records, keep=schemas.REJECT_COLUMNS)
-    return decoded.where(F.col("rejected")).select(*schemas.REJECT_COLUMNS)
-
-
 def five_minute_totals(records: DataFrame, users: DataFrame) -> DataFrame:
     """Streaming 5-minute totals per antenna, app and user, in append mode.
 
@@ -91,14 +86,15 @@ def totals_sink(table, mode: str = REPEAT_SAFE) -> Callable[[DataFrame, int], No
     """foreachBatch callback publishing a micro-batch's emitted windows.
 
     In repeat-safe mode a table that can key writes by micro-batch (a
-    Parquet folder) gets one folder per batch id, which a retry replaces;
+    Parquet folder) gets one folder per query and batch id, which a retry replaces;
     any other table (JDBC) gets the key comparison of :func:`publish`.
     """
     by_batch = mode == REPEAT_SAFE and hasattr(table, "write_micro_batch")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         if by_batch:
-            table.write_micro_batch(batch, batch_id)
+            query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+            table.write_micro_batch(batch, batch_id, query_id or "none")
         else:
             publish(batch, table, schemas.METRIC_KEY, mode)
 
@@ -146,7 +142,7 @@ def start_archive(
         .queryName("archive")
     )
     rejects = (
-        rejected_rows(records)
+        rejected_records(records)
         .writeStream.format("parquet")
         .option("path", out.rejects_path)
         .option("checkpointLocation", out.checkpoint("rejects"))

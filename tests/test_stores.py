@@ -94,3 +94,29 @@ def test_micro_batch_delivered_twice_is_kept_once(spark, scratch):
     sink(totals.where(F.col("type") == schemas.APP_TOTAL), 1)
     assert table.read().columns == schemas.METRIC_COLUMNS
     assert table.read().count() == totals.count() + totals.where(F.col("type") == schemas.APP_TOTAL).count()
+
+
+def test_streams_with_new_checkpoints_and_plain_appends_all_stay(spark, scratch):
+    from bytemeter.streaming.jobs import totals_sink
+
+    path = os.path.join(scratch, "bytes")
+    table = ParquetTable(spark, path, schemas.METRICS)
+    totals = byte_totals(messages(spark, ARCHIVE), 300).limit(2)
+    table.append(totals)
+    deliver = totals_sink(table)
+    rates = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+    for run in ("a", "b"):
+        query = (
+            rates.writeStream.foreachBatch(lambda _, batch_id: deliver(totals, batch_id))
+            .option("checkpointLocation", os.path.join(scratch, run))
+            .trigger(availableNow=True)
+            .start()
+        )
+        query.awaitTermination(60)
+        query.stop()
+        assert os.path.isdir(os.path.join(path, f"query_id={query.id}"))
+    batches = sum(len([x for x in names if x.startswith("batch_id=")]) for _, names, _ in os.walk(path))
+    assert batches >= 2
+    assert table.read().count() == totals.count() * (batches + 1)
+    deliver(totals.limit(0), 10_000)
+    assert table.read().count() == totals.count() * (batches + 1)
