@@ -10,6 +10,7 @@ from __future__ import annotations
 import uuid
 import zlib
 from collections.abc import Iterator, Sequence
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,7 @@ from bytemeter.llm.storage import shared_folder
 from bytemeter.llm.tokenizer_files import tokenizer_path
 
 #: Text bytes that one output file is made from, about.
-TEXT_BYTES_PER_FILE = 256 << 20
+TEXT_BYTES_PER_FILE = 64 << 20
 
 
 class LibraryEncoder:
@@ -53,11 +54,17 @@ class LibraryEncoder:
         return np.concatenate(found), np.fromiter(map(len, found), np.int64, len(found))
 
 
+@lru_cache(maxsize=1)
+def piece_table(definition: str) -> PieceTable:
+    """A worker's table of encoded pieces, kept from one task to the next."""
+    return PieceTable(LibraryEncoder(definition), 600_000)
+
+
 def encode_with_library(docs: DataFrame, definition: str, end_id: int = 0) -> DataFrame:
     """doc_id, n_tokens and ids of each text of ``docs``, ``end_id`` appended; null is empty."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = PieceTable(LibraryEncoder(definition))
+        table = piece_table(definition)
         for batch in batches:
             texts = batch["text"].to_pylist()
             for run in text_runs(texts):
