@@ -52,9 +52,9 @@ def is_one_object(text: Column) -> Column:
     where only a comma or ``]`` could follow unseen, and into an object, where only
     a comma or ``}`` could; a comma changes the array's length. Nothing passes both.
     """
-    in_object = F.from_json(F.concat(F.lit('{"m":'), text, F.lit(',"last":1}')), "last int")
+    in_object = F.get_json_object(F.concat(F.lit('{"m":'), text, F.lit(',"last":1}')), "$.last")
     in_array = F.json_array_length(F.concat(F.lit("["), text, F.lit("]")))
-    return F.coalesce((in_array == 1) & (in_object["last"] == 1), F.lit(False))
+    return F.coalesce((in_array == 1) & (in_object == "1"), F.lit(False))
 
 
 def is_rejected(value: Column, parsed: Column) -> Column:
