@@ -18,10 +18,10 @@ import os
 
 from bytemeter import schemas
 from bytemeter.session import build_session
-from bytemeter.sources.stores import APPEND, REPEAT_SAFE, JdbcTable, ParquetTable
+from bytemeter.sources.stores import APPEND, REPEAT_SAFE, REPLACE, HourlyTable, JdbcTable, ParquetTable, VersionedTable
 
 
-def _table(spark, args, name: str, path: str | None, schema):
+def _table(spark, args, name: str, path: str | None, schema, kind=ParquetTable):
     if args.jdbc_url:
         options = {"url": args.jdbc_url}
         if args.jdbc_user:
@@ -30,10 +30,11 @@ def _table(spark, args, name: str, path: str | None, schema):
             options["password"] = os.environ[args.jdbc_password_env]
         if args.jdbc_driver:
             options["driver"] = args.jdbc_driver
+        options |= dict(option.split("=", 1) for option in args.jdbc_option)
         return JdbcTable(spark, name, schema, options)
     if not path:
         raise SystemExit(f"give a folder for the {name} table, or --jdbc-url")
-    return ParquetTable(spark, path, schema)
+    return kind(spark, path, schema)
 
 
 def main(argv: list[str] | None = None, spark=None) -> None:
@@ -53,7 +54,10 @@ def main(argv: list[str] | None = None, spark=None) -> None:
     parser.add_argument("--checkpoints", help="folder for the streaming checkpoints")
     parser.add_argument("--hour", help="ISO-8601 instant with offset naming the UTC hour")
     parser.add_argument("--append", action="store_true", help="plain append instead of repeat-safe")
+    parser.add_argument("--replace", action="store_true", help="replace the published results of the job's hours")
     parser.add_argument("--kafka-servers")
+    parser.add_argument("--trigger-interval", help="time between micro-batches, such as '1 minute'")
+    parser.add_argument("--max-records", type=int, help="most Kafka records in a micro-batch")
     parser.add_argument("--topic", default="devices")
     parser.add_argument(
         "--starting-offsets", default="earliest", help="Kafka startingOffsets, or for a recording an ISO instant"
@@ -67,29 +71,35 @@ def main(argv: list[str] | None = None, spark=None) -> None:
     parser.add_argument("--jdbc-user")
     parser.add_argument("--jdbc-password-env")
     parser.add_argument("--jdbc-driver")
+    parser.add_argument(
+        "--jdbc-option", action="append", default=[], metavar="NAME=VALUE",
+        help="a further JDBC option of Spark, such as numPartitions=8 or batchsize=10000",
+    )
     args = parser.parse_args(argv)
 
     spark = spark or build_session("bytemeter-" + args.job, args.master)
-    mode = APPEND if args.append else REPEAT_SAFE
+    if args.replace and (args.append or args.jdbc_url or args.job not in ("hourly", "backfill")):
+        parser.error("--replace is for the hourly job and the backfill, with result folders and no --append")
+    mode = REPLACE if args.replace else APPEND if args.append else REPEAT_SAFE
 
     if args.job == "provision":
         from bytemeter.plans.provisioning import load_users
 
         subscribers = spark.read.schema(schemas.USERS).parquet(args.subscribers)
-        store = _table(spark, args, "user_metadata", args.users, schemas.USERS)
+        store = _table(spark, args, "user_metadata", args.users, schemas.USERS, VersionedTable)
         rejects = ParquetTable(spark, args.user_rejects, schemas.USERS)
         load_users(subscribers, store, rejects)
         return
 
-    users = _table(spark, args, "user_metadata", args.users, schemas.USERS).read()
+    users = _table(spark, args, "user_metadata", args.users, schemas.USERS, VersionedTable).read()
 
     if args.job in ("hourly", "backfill"):
         from bytemeter.plans import hourly
         from bytemeter.sources.archive import read_archive
 
         out = hourly.HourlyOutputs(
-            bytes_hourly=_table(spark, args, "bytes_hourly", args.bytes_hourly, schemas.METRICS),
-            quota_report=_table(spark, args, "user_quota_limit", args.quota_report, schemas.QUOTA_REPORT),
+            bytes_hourly=_table(spark, args, "bytes_hourly", args.bytes_hourly, schemas.METRICS, HourlyTable),
+            quota_report=_table(spark, args, "user_quota_limit", args.quota_report, schemas.QUOTA_REPORT, HourlyTable),
             historical_path=args.historical,
             mode=mode,
         )
@@ -118,6 +128,7 @@ def main(argv: list[str] | None = None, spark=None) -> None:
             args.topic,
             starting_offsets=args.starting_offsets,
             fail_on_data_loss=not args.tolerate_data_loss,
+            max_offsets_per_trigger=args.max_records,
         )
     out = StreamOutputs(
         archive_path=args.archive,
@@ -126,7 +137,8 @@ def main(argv: list[str] | None = None, spark=None) -> None:
         checkpoint_root=args.checkpoints,
         mode=mode,
     )
-    queries = start_usage_job(records, users, out)
+    trigger = {"processingTime": args.trigger_interval} if args.trigger_interval else None
+    queries = start_usage_job(records, users, out, trigger=trigger)
     if args.recorded_feed:
         drain(queries)
     else:

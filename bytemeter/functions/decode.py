@@ -45,6 +45,25 @@ def parse_value(value: Column) -> Column:
     return F.from_json(value.cast("string"), _PARSE_SCHEMA, _JSON_OPTIONS)
 
 
+def text_fields(value: Column, names: list[str]) -> Column:
+    """A struct of the named top-level fields of a binary value, each NULL unless it is text.
+
+    All are NULL if the value is not one JSON object.
+    """
+    schema = ", ".join([*(f"{name} variant" for name in names), f"{_CORRUPT} string"])
+    parsed = F.from_json(value.cast("string"), schema, _JSON_OPTIONS)
+    whole = F.is_valid_utf8(value.cast("string")) & parsed.getField(_CORRUPT).isNull() & is_one_object(value.cast("string"))
+    return F.struct(
+        *[
+            F.when(
+                whole & (F.schema_of_variant(parsed.getField(name)) == "STRING"),
+                F.try_variant_get(parsed.getField(name), "$", "string"),
+            ).alias(name)
+            for name in names
+        ]
+    )
+
+
 def is_one_object(text: Column) -> Column:
     """True if nothing but white space follows the JSON object that ``text`` starts with.
 

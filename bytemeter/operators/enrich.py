@@ -4,12 +4,9 @@ The join is inner and comes before every total, so traffic from unknown or
 NULL ids is missing from the antenna and app totals as well as the user
 totals. Ids compare exactly: case and white space matter.
 
-Strategy. The user store is a dimension (one row per user) and the message
-side is the fact stream, with one test line sending a tenth or more of all
-messages. Broadcasting the store avoids shuffling messages at all, and so
-avoids the hot id; it is done only when the store's row count, measured
-here, is under a limit. Past the limit the join is a shuffle join, and
-adaptive execution splits the partition that holds a hot id (skew join).
+Spark chooses how to join from the sizes it measures: a small user store is
+sent to every task, and a large one is shuffled, where adaptive execution
+splits the partition of an id that sends much of the traffic.
 """
 
 from __future__ import annotations
@@ -19,50 +16,31 @@ from pyspark.sql import functions as F
 
 from bytemeter import schemas
 
-# Largest user store, in rows, that is broadcast to every task. A user row
-# is about 150 bytes, so this bounds the broadcast near 300 MB before pruning
-# to the columns a query needs.
-BROADCAST_MAX_USERS = 2_000_000
+# Parts that each id's messages are dealt to where adaptive execution can't split them.
+SPREAD = 16
 
 
-def should_broadcast(users: DataFrame, max_rows: int | None = None) -> bool:
-    """Whether the user store is small enough to send to every task.
+def join_users(messages: DataFrame, users: DataFrame, *, keep: list[str] | None = None) -> DataFrame:
+    """Messages of known users, with the user's name, email and quota added.
 
-    Counts rows up to one past the limit (default :data:`BROADCAST_MAX_USERS`),
-    so a huge store costs no full count.
+    ``keep`` lists the message columns to keep, in order, ahead of name, email
+    and quota (default: all message columns).
     """
-    limit = BROADCAST_MAX_USERS if max_rows is None else max_rows
-    return users.limit(limit + 1).count() <= limit
+    cols = keep if keep is not None else messages.columns
+    return messages.join(users.select(*schemas.USER_COLUMNS), "id").select(*cols, *schemas.USER_DETAILS)
 
 
-def join_users(
-    messages: DataFrame,
-    users: DataFrame,
-    *,
-    broadcast: bool | None = None,
-    keep: list[str] | None = None,
-) -> DataFrame:
-    """Messages of known users, with the user's name, email and quota added.
+def known_user_stream(messages: DataFrame, users: DataFrame) -> DataFrame:
+    """The messages of known users in a stream, a busy id's spread over many tasks.
 
-    ``broadcast`` forces the strategy; by default it is chosen by
-    :func:`should_broadcast`. ``keep`` lists the message columns to keep, in
-    order, ahead of name, email and quota (default: all message columns).
+    A micro-batch runs without adaptive execution. So each id is repeated once
+    for every part, and a message joins the part that its other fields name.
     """
-    cols = keep if keep is not None else [c for c in messages.columns]
-    if broadcast is None:
-        broadcast = should_broadcast(users)
-    dim = users.select(*schemas.USER_COLUMNS)
-    if broadcast:
-        dim = F.broadcast(dim)
-    joined = messages.join(dim, on="id", how="inner")
-    return joined.select(*cols, *schemas.USER_DETAILS)
+    parts = users.select("id", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).alias("part"))
+    part = F.pmod(F.xxhash64("timestamp", "app", "antenna_id", "bytes"), F.lit(SPREAD)).cast("int")
+    return messages.withColumn("part", part).join(parts, ["id", "part"]).select(*messages.columns)
 
 
-def unknown_user_rows(messages: DataFrame, users: DataFrame, *, broadcast: bool | None = None) -> DataFrame:
+def unknown_user_rows(messages: DataFrame, users: DataFrame) -> DataFrame:
     """Messages whose id is NULL or matches no user: the traffic totals leave out."""
-    if broadcast is None:
-        broadcast = should_broadcast(users)
-    ids = users.select("id")
-    if broadcast:
-        ids = F.broadcast(ids)
-    return messages.join(ids, on="id", how="left_anti").select(*messages.columns)
+    return messages.join(users.select("id"), "id", "left_anti").select(*messages.columns)

@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 
 from bytemeter import schemas
 from bytemeter.functions.time import HOUR_SECONDS, window_start
-from bytemeter.operators.enrich import join_users, should_broadcast
 
 ALL_TYPES = (schemas.ANTENNA_TOTAL, schemas.APP_TOTAL, schemas.USER_TOTAL)
 
@@ -82,7 +81,7 @@ def quota_violations(enriched: DataFrame, width_seconds: int = HOUR_SECONDS) ->
     )
 
 
-def _pre_aggregated(messages: DataFrame, keys: list[str], width_seconds: int) -> DataFrame:
+def summed_per_key(messages: DataFrame, keys: list[str], width_seconds: int) -> DataFrame:
     """Bytes summed per window and the given message columns, before any join.
 
     A sum of partial sums is the sum (NULL parts are skipped, all-NULL stays
@@ -117,40 +116,23 @@ def known_user_totals(
     users: DataFrame,
     width_seconds: int = HOUR_SECONDS,
     types: Sequence[str] = ALL_TYPES,
-    *,
-    broadcast: bool | None = None,
 ) -> DataFrame:
     """Byte totals over messages of known users (join first, then sum).
 
-    With a user store small enough to broadcast, messages are joined where
-    they lie and summed once. Otherwise messages are first summed per
-    window, user id and the keys of ``types`` (map-side partial sums, then
-    one shuffle spread over all those keys), and only those sums are
-    shuffled to the join: a user sending a third of all traffic becomes a
-    few rows per window, so no join task receives the hot id's raw rows.
+    Messages are summed per window, user id and the keys of ``types`` before the
+    join, so a user sending a third of all traffic brings a few rows per window
+    to it, whichever way Spark joins.
     """
-    if broadcast is None:
-        broadcast = should_broadcast(users)
-    if broadcast:
-        return byte_totals(join_users(messages, users, broadcast=True, keep=schemas.MESSAGE_FIELDS), width_seconds, types)
     keys = list(dict.fromkeys(["id", *[schemas.METRIC_KEYS[t] for t in types]]))
-    partial = _pre_aggregated(messages, keys, width_seconds)
-    joined = partial.join(users.select("id"), "id", "inner")
-    return byte_totals(joined, width_seconds, types)
+    known = summed_per_key(messages, keys, width_seconds).join(users.select("id"), "id")
+    return byte_totals(known, width_seconds, types)
 
 
-def known_user_quota_violations(
-    messages: DataFrame,
-    users: DataFrame,
-    width_seconds: int = HOUR_SECONDS,
-    *,
-    broadcast: bool | None = None,
-) -> DataFrame:
-    """The quota report over messages of known users, pre-summed per user when shuffled."""
-    if broadcast is None:
-        broadcast = should_broadcast(users)
-    if broadcast:
-        return quota_violations(join_users(messages, users, broadcast=True, keep=["timestamp", "bytes"]), width_seconds)
-    partial = _pre_aggregated(messages, ["id"], width_seconds)
-    joined = partial.join(users.select("id", "email", "quota"), "id", "inner")
-    return quota_violations(joined, width_seconds)
+def known_user_usage(messages: DataFrame, users: DataFrame, width_seconds: int = HOUR_SECONDS) -> DataFrame:
+    """Bytes per window and known user, with the user's email and quota."""
+    return summed_per_key(messages, ["id"], width_seconds).join(users.select("id", "email", "quota"), "id")
+
+
+def known_user_quota_violations(messages: DataFrame, users: DataFrame, width_seconds: int = HOUR_SECONDS) -> DataFrame:
+    """The quota report over messages of known users."""
+    return quota_violations(known_user_usage(messages, users, width_seconds), width_seconds)

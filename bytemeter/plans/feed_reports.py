@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bytemeter import schemas
-from bytemeter.functions.decode import decode_messages, rejected_records, with_decoded
+from bytemeter.functions.decode import decode_messages, rejected_records, text_fields, with_decoded
 from bytemeter.functions.time import HOUR_SECONDS, calendar_columns, parse_hour
 from bytemeter.operators.enrich import join_users, unknown_user_rows
 from bytemeter.operators.metrics import known_user_quota_violations, known_user_totals
@@ -165,3 +165,16 @@ def arrival_delay_profile(spark: SparkSession, root: str) -> DataFrame:
         .groupBy("timestamp", "delay_band")
         .agg(F.count(F.lit(1)).alias("messages"))
     )
+
+
+def message_errors_by_model(spark: SparkSession, root: str) -> DataFrame:
+    """Per device model and version, feed records and how many of them do not decode.
+
+    Records without a readable model or version count under NULL.
+    """
+    records = with_decoded(Tables(spark, root).device_feed(), keep=["value"])
+    return (
+        records.select(text_fields(F.col("value"), ["model", "version"]).alias("device"), "rejected")
+        .groupBy("device.model", "device.version")
+        .agg(F.count(F.lit(1)).alias("messages"), F.count_if("rejected").alias("rejected"))
+    )

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from bytemeter import schemas
 from bytemeter.functions.time import DAY_SECONDS, FIVE_MINUTES_SECONDS, HOUR_SECONDS
 from bytemeter.operators.enrich import join_users, unknown_user_rows
-from bytemeter.operators.metrics import known_user_quota_violations, known_user_totals
+from bytemeter.operators.history import quota_violations_in_force, user_periods
+from bytemeter.operators.metrics import known_user_quota_violations, known_user_totals, known_user_usage
 from bytemeter.operators.metrics import quota_usage_near_limit as near_limit
 from bytemeter.operators.users import load_rejects
 from bytemeter.sources.archive import filed_rows, hour_slice, unfiled_rows
@@ -121,8 +122,7 @@ NEAR_LIMIT_SHARE = 0.8
 def quota_usage_near_limit(spark: SparkSession, root: str, share: float = NEAR_LIMIT_SHARE) -> DataFrame:
     """Per archived hour, emails and quotas at or above ``share`` of the quota but not over it."""
     t = Tables(spark, root)
-    enriched = join_users(filed_rows(t.usage_archive()), t.users(), keep=["timestamp", "bytes"])
-    return near_limit(enriched, share, HOUR_SECONDS)
+    return near_limit(known_user_usage(filed_rows(t.usage_archive()), t.users()), share, HOUR_SECONDS)
 
 
 def antenna_peak_windows(spark: SparkSession, root: str) -> DataFrame:
@@ -141,3 +141,57 @@ def antenna_peak_windows(spark: SparkSession, root: str) -> DataFrame:
     )
     order = Window.partitionBy("day", "antenna_id").orderBy(F.col("value").desc(), F.col("timestamp").asc())
     return ranked.withColumn("rank", F.row_number().over(order)).where(F.col("rank") == 1).drop("rank")
+
+
+def app_usage_share(spark: SparkSession, root: str) -> DataFrame:
+    """Per archived hour, each app's bytes and their share of all known users' bytes.
+
+    Messages without an app are a row of their own. The share is NULL where the
+    app's bytes are NULL or the hour's total isn't positive.
+    """
+    t = Tables(spark, root)
+    totals = known_user_totals(filed_rows(t.usage_archive()), t.users(), HOUR_SECONDS, [schemas.APP_TOTAL])
+    whole = F.sum("value").over(Window.partitionBy("timestamp"))
+    return totals.select(
+        "timestamp", F.col("id").alias("app"), F.col("value").alias("bytes"),
+        F.when(whole > 0, F.col("value") / whole).alias("share"),
+    )
+
+
+def quota_violations_as_provisioned(spark: SparkSession, root: str) -> DataFrame:
+    """The quota report of every archived hour, judged by the quotas of that time."""
+    t = Tables(spark, root)
+    return quota_violations_in_force(filed_rows(t.usage_archive()), user_periods(t.subscriber_changes()))
+
+
+# Seconds without traffic from which an antenna is reported as silent.
+LEAST_SILENCE = 6 * HOUR_SECONDS
+
+
+def antenna_silences(spark: SparkSession, root: str, least_seconds: int = LEAST_SILENCE) -> DataFrame:
+    """Periods of at least ``least_seconds`` in which an antenna carried no traffic.
+
+    A silence that lasts until the newest message of all antennas is still going
+    on: its end is NULL. Two messages that far apart are never in the same span of
+    ``least_seconds``, so each span's first and last message are enough, and a
+    busy antenna brings few rows to the comparison.
+    """
+    archive = Tables(spark, root).usage_archive()
+    heard = archive.where(
+        F.col("antenna_id").isNotNull()
+        & F.col("timestamp").between(schemas.MIN_EVENT_SECONDS, schemas.MAX_EVENT_SECONDS)
+    )
+    spans = heard.groupBy("antenna_id", F.expr(f"timestamp div {int(least_seconds)}").alias("span")).agg(
+        F.min("timestamp").alias("first"), F.max("timestamp").alias("last")
+    )
+    newest = heard.agg(F.max("timestamp")).scalar()
+    following = F.lead("first").over(Window.partitionBy("antenna_id").orderBy("span"))
+    return (
+        spans.withColumn("next", following)
+        .withColumn("seconds", F.coalesce("next", newest) - F.col("last"))
+        .where(F.col("seconds") >= least_seconds)
+        .select(
+            "antenna_id", F.timestamp_seconds("last").alias("silent_from"),
+            F.timestamp_seconds("next").alias("silent_until"), "seconds",
+        )
+    )

@@ -57,6 +57,24 @@ USERS = T.StructType(
 USER_COLUMNS = [f.name for f in USERS.fields]
 USER_DETAILS = ["name", "email", "quota"]
 
+# The provisioning log: a user's full details from changed_at on.
+USER_CHANGES = T.StructType(
+    [
+        T.StructField("change_no", T.LongType()),
+        T.StructField("changed_at", T.TimestampType()),
+        *USERS.fields,
+    ]
+)
+
+# Users with history: the period in which details were in force.
+USER_PERIODS = T.StructType(
+    [
+        *USERS.fields,
+        T.StructField("valid_from", T.TimestampType()),
+        T.StructField("valid_to", T.TimestampType()),
+    ]
+)
+
 # Long-format byte totals: the bytes (5-minute) and bytes_hourly tables.
 METRICS = T.StructType(
     [

@@ -3,7 +3,8 @@
 ``bytes``, ``bytes_hourly`` and ``user_quota_limit`` have no key in the
 database, so a rerun or a retried micro-batch would duplicate rows under a
 plain append. :func:`publish` offers that plain append and a repeat-safe
-mode that appends only rows whose key is not in the table yet.
+mode that appends only rows whose key is not in the table yet. Tables of hourly
+results can also replace the hours they are given.
 
 Connection settings (URL, user, password) come from the caller and are
 never logged.
@@ -11,6 +12,7 @@ never logged.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
@@ -22,11 +24,23 @@ from pyspark.sql import types as T
 
 APPEND = "append"
 REPEAT_SAFE = "repeat_safe"
+REPLACE = "replace"
 
 # Rows per output file when publishing to a Parquet table.
 ROWS_PER_FILE = 2_000_000
 
 
+def _stored_rows(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """All rows in the Parquet files under ``path``; none if it does not exist."""
+    try:
+        stored = spark.read.schema(schema).option("recursiveFileLookup", "true")
+        return stored.parquet(path).select(*schema.fieldNames())
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+            return spark.createDataFrame([], schema)
+        raise
+
+
 @dataclass
 class ParquetTable:
     """A table kept as Parquet files under one folder, at any depth."""
@@ -36,13 +50,7 @@ class ParquetTable:
     schema: T.StructType
 
     def read(self) -> DataFrame:
-        try:
-            stored = self.spark.read.schema(self.schema).option("recursiveFileLookup", "true")
-            return stored.parquet(self.path).select(*self.schema.fieldNames())
-        except AnalysisException as err:
-            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-                return self.spark.createDataFrame([], self.schema)
-            raise
+        return _stored_rows(self.spark, self.path, self.schema)
 
     def append(self, df: DataFrame) -> None:
         df.select(*self.schema.fieldNames()).write.mode("append").parquet(self.path)
@@ -69,6 +77,71 @@ class ParquetTable:
             batch.unpersist()
 
 
+@dataclass
+class HourlyTable(ParquetTable):
+    """A Parquet table of hourly results, one folder per hour, whose hours can be replaced."""
+
+    def _filed(self, df: DataFrame) -> DataFrame:
+        return df.select(*self.schema.fieldNames(), F.unix_seconds("timestamp").alias("result_hour"))
+
+    def read(self) -> DataFrame:
+        return super().read().where(F.col("timestamp").isNotNull())
+
+    def append(self, df: DataFrame) -> None:
+        self._filed(df).write.mode("append").partitionBy("result_hour").parquet(self.path)
+
+    def replace_hours(self, df: DataFrame, hours: DataFrame) -> None:
+        """Put ``df`` in place of all rows of ``hours`` (timestamp); other hours stay untouched.
+
+        Every hour gets one empty row, which readers skip, so that an hour without
+        results any more loses its old ones too.
+        """
+        marks = hours.select(
+            *[F.lit(None).cast(f.dataType).alias(f.name) for f in self.schema.fields],
+            F.unix_seconds("timestamp").alias("result_hour"),
+        ).distinct()
+        (
+            self._filed(df.join(hours.select("timestamp").distinct(), "timestamp", "left_semi"))
+            .unionByName(marks)
+            .hint("rebalance", "result_hour")
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("result_hour")
+            .parquet(self.path)
+        )
+
+
+@dataclass
+class VersionedTable:
+    """A Parquet table that is replaced as a whole while others read it.
+
+    Each write adds a version in a folder of its own and then names it in a small
+    list; readers take the version named last. Files of earlier versions stay, so
+    a job that runs on with them does not break. One writer at a time.
+    """
+
+    spark: SparkSession
+    path: str
+    schema: T.StructType
+
+    def _versions(self) -> DataFrame:
+        listed = T.StructType([T.StructField("number", T.LongType()), T.StructField("folder", T.StringType())])
+        return _stored_rows(self.spark, f"{self.path}/versions", listed)
+
+    def read(self) -> DataFrame:
+        newest = self._versions().orderBy(F.desc("number")).first()
+        if newest is None:
+            return self.spark.createDataFrame([], self.schema)
+        return _stored_rows(self.spark, f"{self.path}/{newest['folder']}", self.schema)
+
+    def overwrite(self, df: DataFrame) -> None:
+        number = (self._versions().agg(F.max("number")).first()[0] or 0) + 1
+        folder = f"rows-{number}-{uuid.uuid4().hex[:8]}"
+        df.select(*self.schema.fieldNames()).write.parquet(f"{self.path}/{folder}")
+        listed = self.spark.range(1).select(F.lit(number).cast("long").alias("number"), F.lit(folder).alias("folder"))
+        listed.write.mode("append").parquet(f"{self.path}/versions")
+
+
 @dataclass
 class JdbcTable:
     """A database table reached through Spark's JDBC source and sink.

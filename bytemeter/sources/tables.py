@@ -2,7 +2,7 @@
 
 ``<root>/device_feed.parquet`` is a recorded copy of the devices topic,
 ``usage_archive.parquet`` and ``historical_usage.parquet`` are the archive
-and the historical store (a file or an hour-partitioned directory), and
+and the historical store (a file or an hour-partitioned directory),
 ``subscribers.parquet`` holds the provisioning rows.
 """
 
@@ -37,6 +37,10 @@ class Tables:
     def subscribers(self) -> DataFrame:
         return self.spark.read.schema(schemas.USERS).parquet(self.path("subscribers")).select(*schemas.USER_COLUMNS)
 
+    def subscriber_changes(self) -> DataFrame:
+        stored = self.spark.read.schema(schemas.USER_CHANGES).parquet(self.path("subscriber_changes"))
+        return stored.select(*schemas.USER_CHANGES.fieldNames())
+
     def users(self) -> DataFrame:
         """The user store as the provisioning load builds it from subscribers."""
         return user_store(self.subscribers())

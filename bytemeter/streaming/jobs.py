@@ -31,7 +31,7 @@ from pyspark.sql.streaming import StreamingQuery
 from bytemeter import schemas
 from bytemeter.functions.decode import rejected_records, with_decoded
 from bytemeter.functions.time import calendar_columns
-from bytemeter.operators.enrich import join_users
+from bytemeter.operators.enrich import known_user_stream
 from bytemeter.operators.metrics import tagged_keys
 from bytemeter.sources.stores import REPEAT_SAFE, publish
 
@@ -68,7 +68,7 @@ def five_minute_totals(records: DataFrame, users: DataFrame) -> DataFrame:
     pairs so one stateful aggregation serves all three metrics.
     """
     messages = with_decoded(records, keep=[]).where(~F.col("rejected")).select(*schemas.MESSAGE_FIELDS)
-    joined = join_users(messages, users, keep=schemas.MESSAGE_FIELDS)
+    joined = known_user_stream(messages, users)
     events = (
         joined.where(F.col("timestamp").isNotNull())
         .select(F.timestamp_seconds("timestamp").alias("event_time"), "bytes", "antenna_id", "app", "id")
@@ -184,11 +184,13 @@ def start_usage_job(
     flush_at_end: bool = True,
     state_partitions: int | None = None,
     sink: Callable[[DataFrame, int], None] | None = None,
+    trigger: dict | None = None,
 ) -> list[StreamingQuery]:
-    """Start all three queries of the streaming job."""
+    """Start all three queries of the streaming job; ``trigger`` says when micro-batches run."""
+    common = {"flush_at_end": flush_at_end, "trigger": trigger}
     return [
-        *start_archive(records, out, flush_at_end=flush_at_end),
-        start_totals(records, users, out, flush_at_end=flush_at_end, state_partitions=state_partitions, sink=sink),
+        *start_archive(records, out, **common),
+        start_totals(records, users, out, **common, state_partitions=state_partitions, sink=sink),
     ]
 
 

@@ -46,11 +46,10 @@ def _totals(df):
     return {(r.type, r.timestamp.replace(tzinfo=None), r.id): r.value for r in df.collect()}
 
 
-@pytest.mark.parametrize("broadcast", [True, False])
-def test_join_keeps_known_users_only(spark, broadcast):
-    joined = join_users(messages(spark, MESSAGES), users(spark, USERS), broadcast=broadcast)
+def test_join_keeps_known_users_only(spark):
+    joined = join_users(messages(spark, MESSAGES), users(spark, USERS))
     assert joined.count() == 9
-    unknown = unknown_user_rows(messages(spark, MESSAGES), users(spark, USERS), broadcast=broadcast)
+    unknown = unknown_user_rows(messages(spark, MESSAGES), users(spark, USERS))
     assert [r.id for r in unknown.collect()] == ["ghost"]
 
 
