@@ -5,6 +5,7 @@ Jobs:
   hourly     the hourly job for one UTC hour
   backfill   the hourly job for every archived hour
   stream     the streaming job on a Kafka topic, or on a recorded feed
+  compact    turn the streaming job's small archive files into large ones, also while it runs
 
 Result tables are Parquet folders, or JDBC tables when ``--jdbc-url`` is
 given; the password is read from the environment variable named by
@@ -40,7 +41,7 @@ def _table(spark, args, name: str, path: str | None, schema, kind=ParquetTable):
 def main(argv: list[str] | None = None, spark=None) -> None:
     """Run one job; ``spark`` is an existing session to use instead of a new one."""
     parser = argparse.ArgumentParser(prog="bytemeter", description=__doc__.splitlines()[0])
-    parser.add_argument("job", choices=["provision", "hourly", "backfill", "stream"])
+    parser.add_argument("job", choices=["provision", "hourly", "backfill", "stream", "compact"])
     parser.add_argument("--master", help="Spark master; default from spark-submit")
     parser.add_argument("--subscribers", help="provisioning rows (Parquet)")
     parser.add_argument("--users", help="user store folder (Parquet)")
@@ -91,6 +92,12 @@ def main(argv: list[str] | None = None, spark=None) -> None:
         load_users(subscribers, store, rejects)
         return
 
+    if args.job == "compact":
+        from bytemeter.sources.live_archive import LiveArchive
+
+        LiveArchive(spark, args.archive).compact()
+        return
+
     users = _table(spark, args, "user_metadata", args.users, schemas.USERS, VersionedTable).read()
 
     if args.job in ("hourly", "backfill"):

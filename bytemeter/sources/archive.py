@@ -13,10 +13,14 @@ from pyspark.sql import functions as F
 
 from bytemeter import schemas
 from bytemeter.functions.time import UtcHour, parse_hour
+from bytemeter.sources.live_archive import LiveArchive
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
-    """All archived rows, partition columns included."""
+    """All archived rows, partition columns included, of a stream's archive or a plain folder."""
+    live = LiveArchive(spark, path).read()
+    if live is not None:
+        return live
     return spark.read.schema(schemas.ARCHIVE).parquet(path).select(*schemas.ARCHIVE_COLUMNS)
 
 

@@ -3,8 +3,8 @@
 Three queries share one input (a Kafka topic, or a recorded copy replayed):
 
 * the archive query appends every record that decodes, known user or not,
-  to hour-partitioned Parquet (UTC), through Spark's file sink, whose log
-  makes each micro-batch land exactly once;
+  to hour-partitioned Parquet (UTC), one folder per micro-batch, which a retry
+  replaces; the archive can be compacted while the stream goes on;
 * the reject query appends records that do not decode to their own Parquet
   folder, instead of archiving them as all-NULL rows;
 * the totals query joins messages to the users, sets a one-minute watermark
@@ -33,6 +33,7 @@ from bytemeter.functions.decode import rejected_records, with_decoded
 from bytemeter.functions.time import calendar_columns
 from bytemeter.operators.enrich import known_user_stream
 from bytemeter.operators.metrics import tagged_keys
+from bytemeter.sources.live_archive import LiveArchive
 from bytemeter.sources.stores import REPEAT_SAFE, publish
 
 WATERMARK_DELAY = "1 minute"
@@ -135,9 +136,7 @@ def start_archive(
     spark = records.sparkSession
     archive = (
         archived_rows(records)
-        .writeStream.format("parquet")
-        .partitionBy(*schemas.PARTITION_COLUMNS)
-        .option("path", out.archive_path)
+        .writeStream.foreachBatch(LiveArchive(spark, out.archive_path).write_micro_batch)
         .option("checkpointLocation", out.checkpoint("archive"))
         .queryName("archive")
     )

@@ -2,18 +2,25 @@
 
 from __future__ import annotations
 
+import glob
 import os
+from unittest.mock import MagicMock
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from bytemeter import schemas
 from bytemeter.operators.stream_replay import replay
 from bytemeter.plans.stream_reports import joined_feed
-from bytemeter.sources.feed import replay_feed
+from bytemeter.operators.enrich import known_user_stream
+from bytemeter.sources.archive import read_archive
+from bytemeter.sources.feed import read_kafka, replay_feed
+from bytemeter.sources.live_archive import LiveArchive
 from bytemeter.sources.stores import ParquetTable
-from bytemeter.streaming.jobs import StreamOutputs, drain, start_totals, start_usage_job
-from tests.rows import T, feed_rows
+from bytemeter.streaming.jobs import StreamOutputs, drain, start_archive, start_totals, start_usage_job
+from tests.oracle import spark_rows
+from tests.rows import T, feed_rows, messages
 
 
 def msg(t, b, uid="u1"):
@@ -65,7 +72,7 @@ def test_windows_emitted_once_when_the_watermark_passes(spark, scratch, recorded
     out = _outputs(spark, scratch)
     drain(start_usage_job(replay_feed(spark, path), users, out, state_partitions=2))
     assert _published(out) == EXPECTED
-    assert spark.read.parquet(out.archive_path).count() == 11
+    assert read_archive(spark, out.archive_path).count() == 11
     assert spark.read.parquet(out.rejects_path).count() == 1
 
 
@@ -87,7 +94,7 @@ def test_restart_resumes_with_open_windows(spark, scratch, recorded):
     assert _published(out) == []
     drain(start_usage_job(replay_feed(spark, path), users, out, state_partitions=2))
     assert _published(out) == EXPECTED
-    assert spark.read.parquet(out.archive_path).count() == 11
+    assert read_archive(spark, out.archive_path).count() == 11
 
 
 def test_lost_offsets_stop_the_read_unless_tolerated(spark, scratch):
@@ -136,3 +143,50 @@ def test_recording_by_hour_replays_every_row_once(spark, scratch, recorded):
     assert Counter(tuple(r) for r in spark.read.parquet(out).select(*cols).collect()) == Counter(
         tuple(r) for r in doubled.select(*cols).collect()
     )
+
+
+def test_archive_is_compacted_between_two_runs_of_the_stream(spark, scratch, recorded):
+    path, _ = recorded
+    out = _outputs(spark, scratch)
+    archive = LiveArchive(spark, out.archive_path)
+    assert archive.read() is None
+    archive.compact()  # nothing there yet
+    drain(start_archive(replay_feed(spark, path, until="2021-02-21T00:00:00Z"), out, flush_at_end=False))
+    before = spark_rows(read_archive(spark, out.archive_path))
+    archive.compact()
+    assert spark_rows(read_archive(spark, out.archive_path)) == before
+    large = glob.glob(os.path.join(out.archive_path, "compacted", "**", "*.parquet"), recursive=True)
+    assert len(large) == 1
+    drain(start_archive(replay_feed(spark, path), out))
+    assert read_archive(spark, out.archive_path).count() == 11
+    archive.compact()
+    archive.compact()
+    assert read_archive(spark, out.archive_path).count() == 11
+
+
+def test_a_busy_id_is_joined_in_many_tasks(spark):
+    rows = messages(spark, [(i, "chat", "u1", "A", i) for i in range(400)]).drop("year", "month", "day", "hour")
+    users = spark.createDataFrame([("u1", "Ann", "a@example.com", 100)], schemas.USERS)
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        joined = known_user_stream(rows, users).groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert sum(row["count"] for row in joined) == 400
+    assert len(joined) > 3
+
+
+def test_kafka_options():
+    session = MagicMock()
+    reader = session.readStream.format.return_value
+    reader.option.return_value = reader
+    read_kafka(session, "broker:9092", "devices", max_offsets_per_trigger=500)
+    options = dict(call.args for call in reader.option.call_args_list)
+    assert options == {
+        "kafka.bootstrap.servers": "broker:9092", "subscribe": "devices", "startingOffsets": "earliest",
+        "failOnDataLoss": "true", "maxOffsetsPerTrigger": "500",
+    }
