@@ -44,9 +44,6 @@ class UtcHour:
             & (F.col("hour") == F.lit(self.hour))
         )
 
-    def path_suffix(self) -> str:
-        return f"year={self.year}/month={self.month}/day={self.day}/hour={self.hour}"
-
 
 def parse_hour(value: str | datetime) -> UtcHour:
     """The UTC hour containing an ISO-8601 instant with offset.
@@ -76,11 +73,6 @@ def window_start(seconds: Column | str, width_seconds: int) -> Column:
     return F.timestamp_seconds(col - F.pmod(col, F.lit(width_seconds)))
 
 
-def event_time(seconds: Column | str) -> Column:
-    col = F.col(seconds) if isinstance(seconds, str) else seconds
-    return F.timestamp_seconds(col)
-
-
 def calendar_columns(seconds: Column | str) -> list[Column]:
     """year, month, day and hour of an epoch-second time in UTC.
 

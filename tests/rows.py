@@ -5,7 +5,6 @@ from __future__ import annotations
 import json
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from bytemeter import schemas
 from bytemeter.functions.time import calendar_columns
@@ -46,11 +45,3 @@ def feed_rows(batches, *, topic="devices", partition=0, start_offset=0):
 
 def feed(spark: SparkSession, rows) -> DataFrame:
     return spark.createDataFrame(rows, schemas.FEED)
-
-
-def collect_set(df: DataFrame, *cols) -> set:
-    return {tuple(r) for r in df.select(*cols).collect()}
-
-
-def window_label(seconds_after_t: int):
-    return F.timestamp_seconds(F.lit(T + seconds_after_t))
