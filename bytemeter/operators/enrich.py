@@ -11,6 +11,8 @@ splits the partition of an id that sends much of the traffic.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,15 +32,15 @@ def join_users(messages: DataFrame, users: DataFrame, *, keep: list[str] | None
     return messages.join(users.select(*schemas.USER_COLUMNS), "id").select(*cols, *schemas.USER_DETAILS)
 
 
-def known_user_stream(messages: DataFrame, users: DataFrame) -> DataFrame:
-    """The messages of known users in a stream, a busy id's spread over many tasks.
+def known_user_stream(messages: DataFrame, users: DataFrame, details: Sequence[str] = ()) -> DataFrame:
+    """The messages of known users in a stream, with the users' ``details``, a busy id's spread over many tasks.
 
     A micro-batch runs without adaptive execution. So each id is repeated once
     for every part, and a message joins the part that its other fields name.
     """
-    parts = users.select("id", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).alias("part"))
+    parts = users.select("id", *details, F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).alias("part"))
     part = F.pmod(F.xxhash64("timestamp", "app", "antenna_id", "bytes"), F.lit(SPREAD)).cast("int")
-    return messages.withColumn("part", part).join(parts, ["id", "part"]).select(*messages.columns)
+    return messages.withColumn("part", part).join(parts, ["id", "part"]).select(*messages.columns, *details)
 
 
 def unknown_user_rows(messages: DataFrame, users: DataFrame) -> DataFrame:

@@ -30,6 +30,10 @@ ARCHIVE = T.StructType(
 )
 ARCHIVE_COLUMNS = MESSAGE_FIELDS + PARTITION_COLUMNS
 
+# Set in rows that only keep the place of an hour whose rows were erased; readers skip them.
+PLACEHOLDER = "placeholder"
+STORED_ARCHIVE = T.StructType([*ARCHIVE.fields, T.StructField(PLACEHOLDER, T.BooleanType())])
+
 # A record of the device topic as a Kafka consumer delivers it.
 FEED = T.StructType(
     [
@@ -99,6 +103,17 @@ QUOTA_REPORT = T.StructType(
 QUOTA_COLUMNS = [f.name for f in QUOTA_REPORT.fields]
 QUOTA_KEY = ["timestamp", "email", "quota"]
 
+# Alerts raised when usage passes a quota: the hour, usage then, and the broker time of the record.
+QUOTA_ALERTS = T.StructType(
+    [
+        T.StructField("email", T.StringType()),
+        T.StructField("quota", T.LongType()),
+        T.StructField("timestamp", T.TimestampType()),
+        T.StructField("usage", T.LongType()),
+        T.StructField("alert_time", T.TimestampType()),
+    ]
+)
+
 # Metric tags and the message column each one totals by.
 ANTENNA_TOTAL = "antenna_total_bytes"
 APP_TOTAL = "app_total_bytes"

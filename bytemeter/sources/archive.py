@@ -8,12 +8,33 @@ and makes a filter on them prune directories instead of scanning them.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bytemeter import schemas
 from bytemeter.functions.time import UtcHour, parse_hour
-from bytemeter.sources.live_archive import LiveArchive
+from bytemeter.sources.live_archive import LiveArchive, real_rows
+
+
+def _placeholder_note(path: str) -> str:
+    """A folder that exists once some hours hold placeholders; Spark skips its name when it lists data."""
+    return f"{path.rstrip('/')}/_placeholders"
+
+
+def has_placeholders(spark: SparkSession, path: str) -> bool:
+    try:
+        spark.read.schema("id long").parquet(_placeholder_note(path))
+    except AnalysisException as err:
+        if err.getCondition() == "PATH_NOT_FOUND":
+            return False
+        raise
+    return True
+
+
+def announce_placeholders(spark: SparkSession, path: str) -> None:
+    """Make readers of the folder look for placeholders from now on."""
+    spark.range(1).write.mode("overwrite").parquet(_placeholder_note(path))
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
@@ -21,6 +42,8 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     live = LiveArchive(spark, path).read()
     if live is not None:
         return live
+    if has_placeholders(spark, path):
+        return real_rows(spark.read.schema(schemas.STORED_ARCHIVE).parquet(path)).select(*schemas.ARCHIVE_COLUMNS)
     return spark.read.schema(schemas.ARCHIVE).parquet(path).select(*schemas.ARCHIVE_COLUMNS)
 
 

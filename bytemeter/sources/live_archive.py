@@ -26,6 +26,14 @@ from pyspark.sql.types import StructType
 from bytemeter import schemas
 
 _SEGMENTS = "segment string, query_id string, through_batch long"
+# Partition columns in the order in which folders nest.
+_ARRIVED = StructType([*StructType().add("query_id", "string").add("batch_id", "long"), *schemas.STORED_ARCHIVE])
+_COMPACTED = StructType([*StructType().add("segment", "string"), *schemas.STORED_ARCHIVE])
+
+
+def real_rows(stored: DataFrame) -> DataFrame:
+    """Stored rows without those that only keep the place of an erased hour."""
+    return stored.where(~F.coalesce(F.col(schemas.PLACEHOLDER), F.lit(False)))
 
 
 @dataclass
@@ -49,8 +57,10 @@ class LiveArchive:
 
     def _not_covered(self, segments: list) -> DataFrame | None:
         """Rows of micro-batches that no finished segment holds, with query_id and batch_id."""
-        schema = StructType(schemas.ARCHIVE.fields.copy()).add("query_id", "string").add("batch_id", "long")
-        rows = self._stored("arrived", schema)
+        rows = self._stored("arrived", _ARRIVED)
+        if rows is None:
+            return None
+        rows = real_rows(rows)
         through: dict[str, int] = {}
         for row in segments:
             through[row["query_id"]] = max(row["through_batch"], through.get(row["query_id"], -1))
@@ -66,11 +76,15 @@ class LiveArchive:
             return None
         rows = rows.select(*schemas.ARCHIVE_COLUMNS)
         if segments:
-            schema = StructType(schemas.ARCHIVE.fields.copy()).add("segment", "string")
-            held = self._stored("compacted", schema).where(F.col("segment").isin([row["segment"] for row in segments]))
-            rows = held.select(*schemas.ARCHIVE_COLUMNS).unionByName(rows)
+            held = self._stored("compacted", _COMPACTED).where(F.col("segment").isin([row["segment"] for row in segments]))
+            rows = real_rows(held).select(*schemas.ARCHIVE_COLUMNS).unionByName(rows)
         return rows
 
+    def folders(self) -> list[tuple[str, StructType]]:
+        """The folders that hold rows, covered ones included, with their schemas; none if no stream has written here."""
+        parts = {"arrived": _ARRIVED, "compacted": _COMPACTED}
+        return [(f"{self.path.rstrip('/')}/{part}", schema) for part, schema in parts.items() if self._stored(part, schema) is not None]
+
     def write_micro_batch(self, rows: DataFrame, batch_id: int) -> None:
         """Store one micro-batch's rows; for ``foreachBatch``."""
         query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")

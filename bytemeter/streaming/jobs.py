@@ -21,8 +21,8 @@ RocksDB state store keeps it off the JVM heap.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -83,8 +83,10 @@ def five_minute_totals(records: DataFrame, users: DataFrame) -> DataFrame:
     )
 
 
-def totals_sink(table, mode: str = REPEAT_SAFE) -> Callable[[DataFrame, int], None]:
-    """foreachBatch callback publishing a micro-batch's emitted windows.
+def totals_sink(
+    table, mode: str = REPEAT_SAFE, key: Sequence[str] = schemas.METRIC_KEY
+) -> Callable[[DataFrame, int], None]:
+    """foreachBatch callback publishing a micro-batch's result rows, which ``key`` tells apart.
 
     In repeat-safe mode a table that can key writes by micro-batch (a
     Parquet folder) gets one folder per query and batch id, which a retry replaces;
@@ -97,12 +99,12 @@ def totals_sink(table, mode: str = REPEAT_SAFE) -> Callable[[DataFrame, int], No
             query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
             table.write_micro_batch(batch, batch_id, query_id or "none")
         else:
-            publish(batch, table, schemas.METRIC_KEY, mode)
+            publish(batch, table, key, mode)
 
     return sink
 
 
-def _start(spark: SparkSession, writer, flush_at_end: bool, state_partitions: int | None = None) -> StreamingQuery:
+def start_query(spark: SparkSession, writer, flush_at_end: bool, state_partitions: int | None = None) -> StreamingQuery:
     """Start a query with per-query settings, restoring the session's after.
 
     Without ``flush_at_end`` the query runs no batch without new data, so it
@@ -149,7 +151,7 @@ def start_archive(
     )
     if trigger:
         archive, rejects = archive.trigger(**trigger), rejects.trigger(**trigger)
-    return [_start(spark, archive, flush_at_end), _start(spark, rejects, flush_at_end)]
+    return [start_query(spark, archive, flush_at_end), start_query(spark, rejects, flush_at_end)]
 
 
 def start_totals(
@@ -172,7 +174,7 @@ def start_totals(
     )
     if trigger:
         writer = writer.trigger(**trigger)
-    return _start(records.sparkSession, writer, flush_at_end, state_partitions)
+    return start_query(records.sparkSession, writer, flush_at_end, state_partitions)
 
 
 def start_usage_job(
