@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from bytemeter import schemas
 from bytemeter.functions.decode import with_decoded
-from bytemeter.functions.time import HOUR_SECONDS
+from bytemeter.functions.time import HOUR_SECONDS, window_start
 from bytemeter.operators.enrich import join_users
-from bytemeter.operators.metrics import byte_totals
+from bytemeter.operators.metrics import tagged_keys
 from bytemeter.operators.stream_replay import StreamOutcome, replay
 from bytemeter.sources.tables import Tables
 
@@ -52,30 +52,13 @@ def hourly_vs_stream_reconciliation(spark: SparkSession, root: str) -> DataFrame
     ``gap`` is what late rows and open windows left out of the stream (NULL
     counted as 0). Keys compare exactly and NULL is its own key.
     """
-    outcome = stream_outcome(spark, root)
-    hourly = byte_totals(outcome.rows, HOUR_SECONDS).withColumnRenamed("value", "hourly_value")
-    streamed_seconds = F.unix_seconds(F.col("timestamp"))
-    streamed = (
-        outcome.emitted_totals()
-        .groupBy(
-            F.timestamp_seconds(streamed_seconds - F.pmod(streamed_seconds, F.lit(HOUR_SECONDS))).alias("s_timestamp"),
-            F.col("type").alias("s_type"),
-            F.col("id").alias("s_id"),
+    rows = stream_outcome(spark, root).rows
+    streamed = F.when(F.col("counted") & F.col("emitted"), F.col("bytes"))
+    return (
+        rows.select(
+            window_start("timestamp", HOUR_SECONDS).alias("timestamp"), "bytes", streamed.alias("streamed"), F.inline(tagged_keys())
         )
-        .agg(F.sum("value").alias("streamed_value"))
-    )
-    matched = hourly.join(
-        streamed,
-        (hourly["timestamp"] == streamed["s_timestamp"])
-        & (hourly["type"] == streamed["s_type"])
-        & hourly["id"].eqNullSafe(streamed["s_id"]),
-        "left",
-    )
-    return matched.select(
-        "timestamp",
-        "type",
-        "id",
-        "hourly_value",
-        "streamed_value",
-        (F.coalesce("hourly_value", F.lit(0)) - F.coalesce("streamed_value", F.lit(0))).alias("gap"),
+        .groupBy("timestamp", "type", "id")
+        .agg(F.sum("bytes").alias("hourly_value"), F.sum("streamed").alias("streamed_value"))
+        .withColumn("gap", F.coalesce("hourly_value", F.lit(0)) - F.coalesce("streamed_value", F.lit(0)))
     )
