@@ -108,6 +108,17 @@ def test_lost_offsets_stop_the_read_unless_tolerated(spark, scratch):
     drain([start_totals(replay_feed(spark, path, fail_on_data_loss=False), users, out)])
 
 
+def test_busy_hour_is_read_by_several_tasks(spark, scratch):
+    path, out = os.path.join(scratch, "feed"), os.path.join(scratch, "raw")
+    rows = feed_rows([[msg(i, i) for i in range(10)], [msg(i, i) for i in range(3)]])
+    spark.createDataFrame([*rows, rows[4]], schemas.FEED).coalesce(1).write.parquet(path)
+    query = replay_feed(spark, path, records_per_task=4).withColumn("task", F.spark_partition_id()).writeStream.format("parquet")
+    drain([query.option("path", out).option("checkpointLocation", os.path.join(scratch, "checkpoint")).start()])
+    read = [(r.offset, r.task) for r in spark.read.parquet(out).collect()]
+    assert sorted(offset for offset, _ in read) == sorted([*range(13), 4])
+    assert len({task for offset, task in read if offset < 10}) == 3
+
+
 def test_starting_position_skips_earlier_hours(spark, scratch, recorded):
     path, _ = recorded
     out = os.path.join(scratch, "raw")
