@@ -162,7 +162,7 @@ def mix_documents(docs: DataFrame, schedules: Sequence[Schedule] = SCHEDULES, mo
     times = F.transform(passes, lambda i: time_due(F.col("stretches"), owed(F.col("start") + i * F.col("source_size"))))
     is_last = F.coalesce(F.array_contains("last", F.col("start")) & (F.col("size") > 0), F.lit(False))
     end = F.when(is_last, F.array(time_due(F.col("stretches"), owed(F.col("met"))))).otherwise(F.array().cast("array<double>"))
-    return placed.join(last_documents(placed, most_copies), "source", "left").select(
+    return placed.join(kept(last_documents(placed, most_copies)), "source", "left").select(
         "doc_id", "size", "source_size", "target",
         (F.col("size") * (F.col("copies") + is_last.cast("int"))).alias("taken"),
         F.concat(times, end).alias("times"),
