@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from bytemeter.llm.pieces import PieceTable, text_runs
+from bytemeter.llm.pieces import PieceTable, ragged_take, text_runs
 from bytemeter.llm.storage import shared_folder
 from bytemeter.llm.tokenizer_files import tokenizer_path
 
@@ -37,21 +37,25 @@ class LibraryEncoder:
         tokens = (self.tokenizer.id_to_token(i) or "" for i in range(size))
         self.opens = np.array([token.startswith("Ġ") for token in tokens])
 
-    def ids(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
+    def ids(self, text: str) -> list[int]:
+        return self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
     def __call__(self, pieces: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
         """A piece that starts with its only space starts at a token that does, so such
         pieces are encoded as one text and told apart again by those tokens."""
-        spaced = [i for i, p in enumerate(pieces) if p[0] == " " and p.find(" ", 1) < 0 and p.strip() == p[1:] != ""]
-        found: list[np.ndarray] = [np.empty(0, np.uint32)] * len(pieces)
-        for group in (spaced[i : i + self.together] for i in range(0, len(spaced), self.together)):
-            ids = self.ids("".join([pieces[i] for i in group]))
-            for i, part in zip(group, np.split(ids, np.flatnonzero(self.opens[ids])[1:]), strict=True):
-                found[i] = part
-        for i in set(range(len(pieces))).difference(spaced):
-            found[i] = self.ids(pieces[i])
-        return np.concatenate(found), np.fromiter(map(len, found), np.int64, len(found))
+        spaced = np.fromiter((p[0] == " " and p.rfind(" ") == 0 and p.strip() == p[1:] != "" for p in pieces), bool, len(pieces))
+        order = np.concatenate((np.flatnonzero(spaced), np.flatnonzero(~spaced)))
+        joined = [pieces[i] for i in np.flatnonzero(spaced)]
+        found: list[int] = []
+        for i in range(0, len(joined), self.together):
+            found += self.ids("".join(joined[i : i + self.together]))
+        starts = np.flatnonzero(self.opens[np.array(found, np.int64)]).tolist()
+        for i in np.flatnonzero(~spaced):
+            starts.append(len(found))
+            found += self.ids(pieces[i])
+        lengths, places = np.empty(len(pieces), np.int64), np.empty(len(pieces), np.int64)
+        lengths[order], places[order] = np.diff(np.append(starts, len(found))), starts
+        return ragged_take(np.array(found, np.uint32), places, lengths), lengths
 
 
 @lru_cache(maxsize=1)
@@ -90,7 +94,7 @@ def write_token_files(docs: DataFrame, definition: str, path: str) -> None:
     """Encode ``docs`` (doc_id, text) and write the ids to ORC files under ``path``.
 
     Texts are dealt out by ranges of doc_id and sorted inside each range, so the
-    files in name order are in ascending doc_id order (null ids first).
+    files hold ascending ranges of ids (null ids in the first).
     """
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     fewest = docs.sparkSession.sparkContext.defaultParallelism
@@ -111,7 +115,7 @@ def write_token_files(docs: DataFrame, definition: str, path: str) -> None:
 def token_starts(spark: SparkSession, path: str) -> DataFrame:
     """doc_id, start, n_tokens and ids_crc32 of every document, from the files under ``path``.
 
-    ``start`` is the number of ids of all documents before it, in file order;
+    ``start`` is the number of ids of all documents before it, in order of doc_id;
     ids_crc32 is the crc32 of its ids as little-endian unsigned 32-bit integers.
     A file's first start is the sum over the files before it; only short
     columns are shuffled.
@@ -134,10 +138,10 @@ def token_starts(spark: SparkSession, path: str) -> DataFrame:
     rows = stored.select(name.alias("file"), place.alias("place"), "doc_id", "n_tokens", "ids").mapInArrow(
         digest, f"file string, place long, doc_id {kind}, n_tokens int, ids_crc32 long"
     )
-    before = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.orderBy(F.asc_nulls_first("least")).rowsBetween(Window.unboundedPreceding, -1)
     files = (
         stored.groupBy(name.alias("file"))
-        .agg(F.sum("n_tokens").alias("total"))
+        .agg(F.sum("n_tokens").alias("total"), F.min("doc_id").alias("least"))
         .select("file", F.coalesce(F.sum("total").over(before), F.lit(0)).alias("first"))
     )
     inside = Window.partitionBy("file").orderBy("doc_id", "place").rowsBetween(Window.unboundedPreceding, -1)

@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import zlib
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -68,6 +69,18 @@ def test_token_files(spark, docs, texts, scratch):
         start += len(ids)
 
 
+def test_token_starts_follow_ids_whatever_files_are_called(spark, scratch):
+    definition = tokenizer_path("byte_bpe_50k.json").read_text(encoding="utf-8")
+    for number, ids in (("10001", range(5)), ("100000", range(5, 9))):
+        docs = spark.createDataFrame([(i, "a " * i) for i in ids], "doc_id long, text string").coalesce(1)
+        token_orc.encode_with_library(docs, definition).write.orc(f"{scratch}/{number}")
+        part = next(Path(scratch, number).glob("part-*.orc"))
+        Path(scratch, "all").mkdir(exist_ok=True)
+        part.rename(Path(scratch, "all", f"part-{number}.orc"))
+    rows = token_orc.token_starts(spark, f"{scratch}/all").orderBy("doc_id").collect()
+    assert [r.start for r in rows] == [sum(r.n_tokens for r in rows[:i]) for i in range(9)]
+
+
 def test_empty_table(spark, docs, scratch):
     none = docs.limit(0)
     definition = tokenizer_path("byte_bpe_50k.json").read_text(encoding="utf-8")
