@@ -67,13 +67,16 @@ def text_fields(value: Column, names: list[str]) -> Column:
 def is_one_object(text: Column) -> Column:
     """True if nothing but white space follows the JSON object that ``text`` starts with.
 
-    The parser stops at the object's end. So the text is also put into an array,
-    where only a comma or ``]`` could follow unseen, and into an object, where only
-    a comma or ``}`` could; a comma changes the array's length. Nothing passes both.
+    Nothing can follow if the first ``}`` is also the last character, as in most
+    messages. Else the parser is asked. It stops at the object's end, so the text is
+    also put into an array, where only a comma or ``]`` could follow unseen, and into
+    an object, where only a comma or ``}`` could; a comma changes the array's length.
+    Nothing passes both.
     """
     in_object = F.get_json_object(F.concat(F.lit('{"m":'), text, F.lit(',"last":1}')), "$.last")
     in_array = F.json_array_length(F.concat(F.lit("["), text, F.lit("]")))
-    return F.coalesce((in_array == 1) & (in_object == "1"), F.lit(False))
+    ends_first = F.locate("}", text) == F.length(F.rtrim(text))
+    return F.coalesce(ends_first | ((in_array == 1) & (in_object == "1")), F.lit(False))
 
 
 def is_rejected(value: Column, parsed: Column) -> Column:
