@@ -20,6 +20,7 @@ import os
 from bytemeter import schemas
 from bytemeter.session import build_session
 from bytemeter.sources.stores import APPEND, REPEAT_SAFE, REPLACE, HourlyTable, JdbcTable, ParquetTable, VersionedTable
+from bytemeter.sources.streamed import StreamedTable
 
 
 def _table(spark, args, name: str, path: str | None, schema, kind=ParquetTable):
@@ -140,7 +141,7 @@ def main(argv: list[str] | None = None, spark=None) -> None:
     out = StreamOutputs(
         archive_path=args.archive,
         rejects_path=args.rejects,
-        bytes_table=_table(spark, args, "bytes", args.bytes, schemas.METRICS),
+        bytes_table=_table(spark, args, "bytes", args.bytes, schemas.METRICS, StreamedTable),
         checkpoint_root=args.checkpoints,
         mode=mode,
     )

@@ -79,6 +79,9 @@ USER_PERIODS = T.StructType(
     ]
 )
 
+# What erased accounts used, in epoch-second hours and without their ids.
+ANONYMOUS_USAGE = T.StructType([MESSAGE[name] for name in ("timestamp", "antenna_id", "app", "bytes")])
+
 # Long-format byte totals: the bytes (5-minute) and bytes_hourly tables.
 METRICS = T.StructType(
     [

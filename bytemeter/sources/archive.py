@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from bytemeter import schemas
 from bytemeter.functions.time import UtcHour, parse_hour
-from bytemeter.sources.live_archive import LiveArchive, real_rows
+from bytemeter.sources.live_archive import LiveArchive
+from bytemeter.sources.streamed import real_rows
 
 
 def _placeholder_note(path: str) -> str:

@@ -1,120 +1,17 @@
-"""An archive that a stream appends to and that can be compacted meanwhile.
-
-Layout under the archive's folder:
-
-* ``arrived/query_id=…/batch_id=…/year=…/…``: what each micro-batch brought, in
-  small files. A retried micro-batch replaces its own folder.
-* ``compacted/segment=…/year=…/…``: the same rows in a few large files per hour.
-* ``segments``: which micro-batches each finished segment covers.
-
-Readers take the finished segments and the micro-batches that none of them
-covers, so every row is there once, before, during and after a compaction.
-Nothing is deleted: folders of covered micro-batches are no longer read, and an
-operator may remove them once no running job does.
-"""
+"""The archive that the streaming job appends to, laid out by UTC hour."""
 
 from __future__ import annotations
 
-import uuid
-from dataclasses import dataclass
-
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql import SparkSession
 
 from bytemeter import schemas
+from bytemeter.sources.streamed import StreamedTable
 
-_SEGMENTS = "segment string, query_id string, through_batch long"
-# Partition columns in the order in which folders nest.
-_ARRIVED = StructType([*StructType().add("query_id", "string").add("batch_id", "long"), *schemas.STORED_ARCHIVE])
-_COMPACTED = StructType([*StructType().add("segment", "string"), *schemas.STORED_ARCHIVE])
-
-
-def real_rows(stored: DataFrame) -> DataFrame:
-    """Stored rows without those that only keep the place of an erased hour."""
-    return stored.where(~F.coalesce(F.col(schemas.PLACEHOLDER), F.lit(False)))
-
-
-@dataclass
-class LiveArchive:
-    spark: SparkSession
-    path: str
-
-    def _stored(self, part: str, schema) -> DataFrame | None:
-        """The rows of one part of the layout; None if it doesn't exist yet."""
-        try:
-            return self.spark.read.schema(schema).parquet(f"{self.path.rstrip('/')}/{part}")
-        except AnalysisException as err:
-            if err.getCondition() == "PATH_NOT_FOUND":
-                return None
-            raise
-
-    def _segments(self) -> list:
-        """One row for each compaction and streaming query."""
-        listed = self._stored("segments", _SEGMENTS)
-        return listed.collect() if listed is not None else []
-
-    def _not_covered(self, segments: list) -> DataFrame | None:
-        """Rows of micro-batches that no finished segment holds, with query_id and batch_id."""
-        rows = self._stored("arrived", _ARRIVED)
-        if rows is None:
-            return None
-        rows = real_rows(rows)
-        through: dict[str, int] = {}
-        for row in segments:
-            through[row["query_id"]] = max(row["through_batch"], through.get(row["query_id"], -1))
-        for query_id, last in through.items():
-            rows = rows.where((F.col("query_id") != query_id) | (F.col("batch_id") > last))
-        return rows
-
-    def read(self) -> DataFrame | None:
-        """All archived rows; None if no stream has written here."""
-        segments = self._segments()
-        rows = self._not_covered(segments)
-        if rows is None:
-            return None
-        rows = rows.select(*schemas.ARCHIVE_COLUMNS)
-        if segments:
-            held = self._stored("compacted", _COMPACTED).where(F.col("segment").isin([row["segment"] for row in segments]))
-            rows = real_rows(held).select(*schemas.ARCHIVE_COLUMNS).unionByName(rows)
-        return rows
-
-    def folders(self) -> list[tuple[str, StructType]]:
-        """The folders that hold rows, covered ones included, with their schemas; none if no stream has written here."""
-        parts = {"arrived": _ARRIVED, "compacted": _COMPACTED}
-        return [(f"{self.path.rstrip('/')}/{part}", schema) for part, schema in parts.items() if self._stored(part, schema) is not None]
 
-    def write_micro_batch(self, rows: DataFrame, batch_id: int) -> None:
-        """Store one micro-batch's rows; for ``foreachBatch``."""
-        query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        folder = f"{self.path.rstrip('/')}/arrived/query_id={query_id}/batch_id={batch_id}"
-        rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(
-            *schemas.PARTITION_COLUMNS
-        ).parquet(folder)
+class LiveArchive(StreamedTable):
+    """Decoded messages; ``read`` gives None if no stream has written here."""
 
-    def compact(self) -> None:
-        """Copy what micro-batches brought since the last compaction into large files.
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path, schemas.ARCHIVE, schemas.PARTITION_COLUMNS)
 
-        A query's newest micro-batch may still be being written, so it waits for the
-        next compaction. One compaction at a time; streams may go on.
-        """
-        rows = self._not_covered(self._segments())
-        if rows is None:
-            return
-        newest = rows.groupBy("query_id").agg(F.max("batch_id").alias("newest")).collect()
-        finished = F.lit(False)
-        for row in newest:
-            finished |= (F.col("query_id") == row["query_id"]) & (F.col("batch_id") < row["newest"])
-        segment = uuid.uuid4().hex
-        (
-            rows.where(finished)
-            .select(*schemas.ARCHIVE_COLUMNS)
-            .hint("rebalance", *schemas.PARTITION_COLUMNS)
-            .write.partitionBy(*schemas.PARTITION_COLUMNS)
-            .parquet(f"{self.path.rstrip('/')}/compacted/segment={segment}")
-        )
-        covered = [(segment, row["query_id"], row["newest"] - 1) for row in newest]
-        if covered:
-            listed = self.spark.createDataFrame(covered, _SEGMENTS).coalesce(1)
-            listed.write.mode("append").parquet(f"{self.path.rstrip('/')}/segments")
+    read = StreamedTable.find

@@ -18,7 +18,7 @@ from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -30,17 +30,22 @@ REPLACE = "replace"
 ROWS_PER_FILE = 2_000_000
 
 
-def _stored_rows(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """All rows in the Parquet files under ``path``; none if it does not exist."""
+def _rows_or_none(reader: DataFrameReader, path: str) -> DataFrame | None:
+    """The rows that ``reader`` finds in the Parquet files under ``path``; None if it does not exist."""
     try:
-        stored = spark.read.schema(schema).option("recursiveFileLookup", "true")
-        return stored.parquet(path).select(*schema.fieldNames())
+        return reader.parquet(path)
     except AnalysisException as err:
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return spark.createDataFrame([], schema)
+        if err.getCondition() == "PATH_NOT_FOUND":
+            return None
         raise
 
 
+def _stored_rows(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """All rows in the Parquet files under ``path``, at any depth; none if it does not exist."""
+    rows = _rows_or_none(spark.read.schema(schema).option("recursiveFileLookup", "true"), path)
+    return spark.createDataFrame([], schema) if rows is None else rows.select(*schema.fieldNames())
+
+
 @dataclass
 class ParquetTable:
     """A table kept as Parquet files under one folder, at any depth."""
@@ -58,24 +63,6 @@ class ParquetTable:
     def overwrite(self, df: DataFrame) -> None:
         df.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(self.path)
 
-    def write_micro_batch(self, df: DataFrame, batch_id: int, query_id: str) -> None:
-        """Write one micro-batch's rows under a folder of its query and batch.
-
-        Spark re-runs a failed micro-batch with the same ids and the same rows,
-        so overwriting that folder makes a retried or re-delivered batch replace
-        itself instead of adding rows, with no read of the table. A stream with a
-        new checkpoint has a new query id and leaves earlier totals alone. An
-        empty batch writes nothing.
-        """
-        batch = df.select(*self.schema.fieldNames()).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            if rows := batch.count():
-                files = -(-rows // ROWS_PER_FILE)
-                folder = f"{self.path.rstrip('/')}/query_id={query_id}/batch_id={batch_id}"
-                batch.coalesce(files).write.mode("overwrite").parquet(folder)
-        finally:
-            batch.unpersist()
-
 
 @dataclass
 class HourlyTable(ParquetTable):
@@ -87,6 +74,15 @@ class HourlyTable(ParquetTable):
     def read(self) -> DataFrame:
         return super().read().where(F.col("timestamp").isNotNull())
 
+    def read_hours(self, first: int, last: int) -> DataFrame:
+        """Rows of the hours that start from ``first`` to ``last``, epoch seconds; only their folders are opened."""
+        filed = T.StructType([*self.schema.fields, T.StructField("result_hour", T.LongType())])
+        rows = _rows_or_none(self.spark.read.schema(filed), self.path)
+        if rows is None:
+            return self.spark.createDataFrame([], self.schema)
+        rows = rows.where(F.col("result_hour").between(first, last) & F.col("timestamp").isNotNull())
+        return rows.select(*self.schema.fieldNames())
+
     def append(self, df: DataFrame) -> None:
         self._filed(df).write.mode("append").partitionBy("result_hour").parquet(self.path)
 
@@ -194,6 +190,22 @@ def _null_safe_match(left: DataFrame, right: DataFrame, key: Sequence[str]):
     return cond
 
 
+def rows_between(table, rows: DataFrame) -> DataFrame:
+    """Rows of ``table`` within the time range of ``rows``, and those without a time.
+
+    A table kept by hour opens only the hours in that range.
+    """
+    # Bounds travel as epoch microseconds: years past 9999 occur in dirty data.
+    lo, hi = rows.agg(F.min(F.unix_micros("timestamp")), F.max(F.unix_micros("timestamp"))).first()
+    if lo is not None and hasattr(table, "read_hours"):
+        return table.read_hours(lo // 1_000_000, hi // 1_000_000)
+    existing = table.read()
+    if lo is None:
+        return existing
+    in_range = F.col("timestamp").between(F.timestamp_micros(F.lit(lo)), F.timestamp_micros(F.lit(hi)))
+    return existing.where(F.col("timestamp").isNull() | in_range)
+
+
 def publish(df: DataFrame, table, key: Sequence[str], mode: str = REPEAT_SAFE) -> None:
     """Append result rows to a table.
 
@@ -212,23 +224,14 @@ def publish(df: DataFrame, table, key: Sequence[str], mode: str = REPEAT_SAFE) -
         raise ValueError(f"unknown publish mode {mode!r}")
     batch = df.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        # Bounds travel as epoch microseconds: years past 9999 occur in dirty data.
-        stats = batch.agg(
-            F.count(F.lit(1)).alias("rows"),
-            F.min(F.unix_micros("timestamp")).alias("lo"),
-            F.max(F.unix_micros("timestamp")).alias("hi"),
-        ).first()
-        if not stats["rows"]:
+        rows = batch.count()
+        if not rows:
             return
-        files = max(1, -(-stats["rows"] // ROWS_PER_FILE))
+        files = -(-rows // ROWS_PER_FILE)
         if mode == APPEND:
             table.append(batch.coalesce(files))
             return
-        existing = table.read()
-        if stats["lo"] is not None:
-            lo = F.timestamp_micros(F.lit(stats["lo"]))
-            hi = F.timestamp_micros(F.lit(stats["hi"]))
-            existing = existing.where(F.col("timestamp").isNull() | F.col("timestamp").between(lo, hi))
+        existing = rows_between(table, batch)
         existing = existing.select(*[F.col(k).alias(f"_existing_{k}") for k in key])
         fresh = batch.join(existing, _null_safe_match(batch, existing, key), "left_anti")
         # Repartition, not coalesce: the comparison keeps its parallelism and

@@ -24,6 +24,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -34,7 +35,7 @@ from bytemeter.functions.time import calendar_columns
 from bytemeter.operators.enrich import known_user_stream
 from bytemeter.operators.metrics import tagged_keys
 from bytemeter.sources.live_archive import LiveArchive
-from bytemeter.sources.stores import REPEAT_SAFE, publish
+from bytemeter.sources.stores import REPEAT_SAFE, ROWS_PER_FILE, publish
 
 WATERMARK_DELAY = "1 minute"
 WINDOW = "5 minutes"
@@ -88,16 +89,20 @@ def totals_sink(
 ) -> Callable[[DataFrame, int], None]:
     """foreachBatch callback publishing a micro-batch's result rows, which ``key`` tells apart.
 
-    In repeat-safe mode a table that can key writes by micro-batch (a
-    Parquet folder) gets one folder per query and batch id, which a retry replaces;
+    In repeat-safe mode a table that takes in micro-batches
+    (:class:`bytemeter.sources.streamed.StreamedTable`) keeps each of them once;
     any other table (JDBC) gets the key comparison of :func:`publish`.
     """
     by_batch = mode == REPEAT_SAFE and hasattr(table, "write_micro_batch")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         if by_batch:
-            query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-            table.write_micro_batch(batch, batch_id, query_id or "none")
+            held = batch.persist(StorageLevel.MEMORY_AND_DISK)
+            try:
+                if rows := held.count():
+                    table.write_micro_batch(held.coalesce(-(-rows // ROWS_PER_FILE)), batch_id)
+            finally:
+                held.unpersist()
         else:
             publish(batch, table, key, mode)
 

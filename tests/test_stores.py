@@ -14,7 +14,8 @@ from bytemeter.operators.metrics import byte_totals
 from bytemeter.plans.historical import compact_hour, copy_hour, write_hours
 from bytemeter.plans.provisioning import load_users
 from bytemeter.sources.archive import read_archive
-from bytemeter.sources.stores import APPEND, REPEAT_SAFE, ParquetTable, publish
+from bytemeter.sources.stores import APPEND, REPEAT_SAFE, HourlyTable, ParquetTable, publish, rows_between
+from bytemeter.sources.streamed import StreamedTable
 from tests.rows import messages
 
 ARCHIVE = [
@@ -86,7 +87,7 @@ def test_loading_users_twice_changes_nothing(spark, scratch):
 def test_micro_batch_delivered_twice_is_kept_once(spark, scratch):
     from bytemeter.streaming.jobs import totals_sink
 
-    table = ParquetTable(spark, os.path.join(scratch, "bytes"), schemas.METRICS)
+    table = StreamedTable(spark, os.path.join(scratch, "bytes"), schemas.METRICS)
     sink = totals_sink(table)
     totals = byte_totals(messages(spark, ARCHIVE + [(20, None, "u3", None, None)]), 300)
     sink(totals, 0)
@@ -100,7 +101,7 @@ def test_streams_with_new_checkpoints_and_plain_appends_all_stay(spark, scratch)
     from bytemeter.streaming.jobs import totals_sink
 
     path = os.path.join(scratch, "bytes")
-    table = ParquetTable(spark, path, schemas.METRICS)
+    table = StreamedTable(spark, path, schemas.METRICS)
     totals = byte_totals(messages(spark, ARCHIVE), 300).limit(2)
     table.append(totals)
     deliver = totals_sink(table)
@@ -114,9 +115,37 @@ def test_streams_with_new_checkpoints_and_plain_appends_all_stay(spark, scratch)
         )
         query.awaitTermination(60)
         query.stop()
-        assert os.path.isdir(os.path.join(path, f"query_id={query.id}"))
-    batches = sum(len([x for x in names if x.startswith("batch_id=")]) for _, names, _ in os.walk(path))
+        assert os.path.isdir(os.path.join(path, "arrived", f"query_id={query.id}"))
+    batches = sum(len([x for x in names if x.startswith("batch_id=")]) for folder, names, _ in os.walk(path) if "appended-" not in folder)
     assert batches >= 2
     assert table.read().count() == totals.count() * (batches + 1)
     deliver(totals.limit(0), 10_000)
     assert table.read().count() == totals.count() * (batches + 1)
+
+
+def test_merged_micro_batches_add_nothing_when_delivered_again(spark, scratch):
+    table = StreamedTable(spark, os.path.join(scratch, "bytes"), schemas.METRICS)
+    batches = [byte_totals(messages(spark, [(600 * i, "chat", "u1", "A", i)]), 300) for i in range(4)]
+    for i, batch in enumerate(batches):
+        table.write_micro_batch(batch, i, "q")
+    table.append(batches[0])
+    before = Counter(tuple(r) for r in table.read().collect())
+    table.compact()
+    for i, batch in enumerate(batches):  # all four again, three of which are merged
+        table.write_micro_batch(batch, i, "q")
+    assert Counter(tuple(r) for r in table.read().collect()) == before
+    table.write_micro_batch(batches[3], 4, "q")
+    table.compact()
+    assert table.read().count() == 3 * 6
+    assert len(glob.glob(os.path.join(scratch, "bytes", "compacted", "*"))) == 2
+
+
+def test_publishing_opens_only_the_files_of_its_hours(spark, scratch):
+    table = HourlyTable(spark, os.path.join(scratch, "hourly"), schemas.METRICS)
+    publish(byte_totals(messages(spark, [(3600 * i, "chat", "u1", "A", 1) for i in range(9)])), table, schemas.METRIC_KEY)
+    one = byte_totals(messages(spark, [(3600 * 4, "chat", "u1", "A", 1), (3600 * 4, "mail", "u1", "A", 1)]))
+    existing = rows_between(table, one)
+    assert "PartitionFilters: [isnotnull(result_hour" in existing._jdf.queryExecution().toString().replace("\n", "")
+    assert existing.count() == 3 and len({r.name for r in existing.select(F.input_file_name().alias("name")).collect()}) == 1
+    publish(one, table, schemas.METRIC_KEY)
+    assert table.read().count() == 28

@@ -17,7 +17,7 @@ from bytemeter.operators.enrich import known_user_stream
 from bytemeter.sources.archive import read_archive
 from bytemeter.sources.feed import read_kafka, replay_feed
 from bytemeter.sources.live_archive import LiveArchive
-from bytemeter.sources.stores import ParquetTable
+from bytemeter.sources.streamed import StreamedTable
 from bytemeter.streaming.jobs import StreamOutputs, drain, start_archive, start_totals, start_usage_job
 from tests.oracle import spark_rows
 from tests.rows import T, feed_rows, messages
@@ -51,7 +51,7 @@ def _outputs(spark, scratch):
     return StreamOutputs(
         archive_path=os.path.join(scratch, "archive"),
         rejects_path=os.path.join(scratch, "rejects"),
-        bytes_table=ParquetTable(spark, os.path.join(scratch, "bytes"), schemas.METRICS),
+        bytes_table=StreamedTable(spark, os.path.join(scratch, "bytes"), schemas.METRICS),
         checkpoint_root=os.path.join(scratch, "checkpoints"),
     )
 
