@@ -82,6 +82,18 @@ USER_PERIODS = T.StructType(
 # What erased accounts used, in epoch-second hours and without their ids.
 ANONYMOUS_USAGE = T.StructType([MESSAGE[name] for name in ("timestamp", "antenna_id", "app", "bytes")])
 
+# Messages and bytes per hour (epoch seconds), user, antenna and app.
+USAGE_SUMS = T.StructType(
+    [
+        T.StructField("id", T.StringType()),
+        T.StructField("antenna_id", T.StringType()),
+        T.StructField("app", T.StringType()),
+        T.StructField("messages", T.LongType()),
+        T.StructField("bytes", T.LongType()),
+        T.StructField("result_hour", T.LongType()),
+    ]
+)
+
 # Long-format byte totals: the bytes (5-minute) and bytes_hourly tables.
 METRICS = T.StructType(
     [
