@@ -118,7 +118,9 @@ def main(argv: list[str] | None = None, spark=None) -> None:
             hourly.run_all_hours(archive, users, out)
         return
 
+    from bytemeter.operators.enrich import busy_ids
     from bytemeter.sources.feed import read_kafka, replay_feed
+    from bytemeter.sources.live_archive import LiveArchive
     from bytemeter.streaming.jobs import StreamOutputs, drain, start_usage_job
 
     if args.recorded_feed:
@@ -146,7 +148,9 @@ def main(argv: list[str] | None = None, spark=None) -> None:
         mode=mode,
     )
     trigger = {"processingTime": args.trigger_interval} if args.trigger_interval else None
-    queries = start_usage_job(records, users, out, trigger=trigger)
+    archived = LiveArchive(spark, args.archive).read()
+    busy = busy_ids(archived) if archived is not None else []
+    queries = start_usage_job(records, users, out, trigger=trigger, busy=busy)
     if args.recorded_feed:
         drain(queries)
     else:

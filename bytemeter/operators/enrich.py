@@ -18,9 +18,22 @@ from pyspark.sql import functions as F
 
 from bytemeter import schemas
 
-# Parts that each id's messages are dealt to where adaptive execution can't split them.
+# Parts that a busy id's messages are dealt to where adaptive execution can't split them.
 SPREAD = 16
 
+# An id is busy if it sends more than this share of all messages.
+BUSY_SHARE = 0.01
+
+
+def busy_ids(messages: DataFrame, share: float = BUSY_SHARE) -> list[str]:
+    """The ids that send more than ``share`` of ``messages``; there are fewer than 1 / ``share`` of them.
+
+    A sketch finds them in one pass, with memory that doesn't grow with the number of ids.
+    """
+    most = int(1 / share)
+    found = messages.agg(F.count(F.lit(1)).alias("all"), F.expr(f"approx_top_k(id, {most}, {100 * most})").alias("top")).first()
+    return [item["item"] for item in found["top"] or [] if item["item"] is not None and item["count"] > share * found["all"]]
+
 
 def join_users(messages: DataFrame, users: DataFrame, *, keep: list[str] | None = None) -> DataFrame:
     """Messages of known users, with the user's name, email and quota added.
@@ -32,15 +45,24 @@ def join_users(messages: DataFrame, users: DataFrame, *, keep: list[str] | None
     return messages.join(users.select(*schemas.USER_COLUMNS), "id").select(*cols, *schemas.USER_DETAILS)
 
 
-def known_user_stream(messages: DataFrame, users: DataFrame, details: Sequence[str] = ()) -> DataFrame:
-    """The messages of known users in a stream, with the users' ``details``, a busy id's spread over many tasks.
+def known_user_stream(
+    messages: DataFrame, users: DataFrame, details: Sequence[str] = (), busy: Sequence[str] = ()
+) -> DataFrame:
+    """The messages of known users in a stream, with the users' ``details``.
 
-    A micro-batch runs without adaptive execution. So each id is repeated once
-    for every part, and a message joins the part that its other fields name.
+    A micro-batch runs without adaptive execution, so all messages of an id would meet
+    its user in one task. The ``busy`` ids (see :func:`busy_ids`) are therefore repeated
+    once for every part, and each of their messages joins the part that its other fields
+    name. Other users appear once.
     """
-    parts = users.select("id", *details, F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).alias("part"))
+    if not busy:
+        return messages.join(users.select("id", *details), "id").select(*messages.columns, *details)
+    is_busy = F.col("id").isin(list(busy))
+    parts = F.when(is_busy, F.sequence(F.lit(0), F.lit(SPREAD - 1))).otherwise(F.array(F.lit(0)))
     part = F.pmod(F.xxhash64("timestamp", "app", "antenna_id", "bytes"), F.lit(SPREAD)).cast("int")
-    return messages.withColumn("part", part).join(parts, ["id", "part"]).select(*messages.columns, *details)
+    spread = users.select("id", *details, F.explode(parts).alias("part"))
+    placed = messages.withColumn("part", F.when(is_busy, part).otherwise(0))
+    return placed.join(spread, ["id", "part"]).select(*messages.columns, *details)
 
 
 def unknown_user_rows(messages: DataFrame, users: DataFrame) -> DataFrame:

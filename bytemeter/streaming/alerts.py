@@ -11,7 +11,7 @@ and a repeated micro-batch replaces the alerts it wrote before.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -48,14 +48,14 @@ def first_excess(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -
         )
 
 
-def quota_alerts(records: DataFrame, users: DataFrame) -> DataFrame:
+def quota_alerts(records: DataFrame, users: DataFrame, busy: Sequence[str] = ()) -> DataFrame:
     """Streaming alerts: email, quota, timestamp (the hour), usage at the alert and alert_time.
 
     Records without time or bytes don't count, and a NULL quota never alerts.
     """
     place = ["topic", "partition", "offset"]
     messages = with_decoded(records, keep=["kafka_time", *place]).where(~F.col("rejected")).drop("rejected")
-    joined = known_user_stream(messages, users, details=["email", "quota"])
+    joined = known_user_stream(messages, users, details=["email", "quota"], busy=busy)
     hour = F.col("timestamp") - F.pmod(F.col("timestamp"), F.lit(HOUR_SECONDS))
     return (
         joined.where("timestamp IS NOT NULL AND bytes IS NOT NULL AND quota IS NOT NULL")
@@ -81,10 +81,11 @@ def start_quota_alerts(
     flush_at_end: bool = True,
     trigger: dict | None = None,
     state_partitions: int | None = None,
+    busy: Sequence[str] = (),
 ) -> StreamingQuery:
     """Start the alert query, which adds each micro-batch's alerts to ``table``."""
     writer = (
-        quota_alerts(records, users)
+        quota_alerts(records, users, busy)
         .writeStream.outputMode("append")
         .foreachBatch(totals_sink(table, key=schemas.QUOTA_KEY))
         .option("checkpointLocation", checkpoint)

@@ -62,7 +62,7 @@ def archived_rows(records: DataFrame) -> DataFrame:
     return decoded.select(*schemas.MESSAGE_FIELDS, *calendar_columns("timestamp"))
 
 
-def five_minute_totals(records: DataFrame, users: DataFrame) -> DataFrame:
+def five_minute_totals(records: DataFrame, users: DataFrame, busy: Sequence[str] = ()) -> DataFrame:
     """Streaming 5-minute totals per antenna, app and user, in append mode.
 
     The watermark is set after the join, so traffic of unknown users cannot
@@ -70,7 +70,7 @@ def five_minute_totals(records: DataFrame, users: DataFrame) -> DataFrame:
     pairs so one stateful aggregation serves all three metrics.
     """
     messages = with_decoded(records, keep=[]).where(~F.col("rejected")).select(*schemas.MESSAGE_FIELDS)
-    joined = known_user_stream(messages, users)
+    joined = known_user_stream(messages, users, busy=busy)
     events = (
         joined.where(F.col("timestamp").isNotNull())
         .select(F.timestamp_seconds("timestamp").alias("event_time"), "bytes", "antenna_id", "app", "id")
@@ -168,10 +168,11 @@ def start_totals(
     trigger: dict | None = None,
     sink: Callable[[DataFrame, int], None] | None = None,
     state_partitions: int | None = None,
+    busy: Sequence[str] = (),
 ) -> StreamingQuery:
-    """Start the 5-minute totals query publishing to the bytes table."""
+    """Start the 5-minute totals query publishing to the bytes table; ``busy`` ids are joined in many tasks."""
     writer = (
-        five_minute_totals(records, users)
+        five_minute_totals(records, users, busy)
         .writeStream.outputMode("append")
         .foreachBatch(sink or totals_sink(out.bytes_table, out.mode))
         .option("checkpointLocation", out.checkpoint("totals"))
@@ -191,12 +192,17 @@ def start_usage_job(
     state_partitions: int | None = None,
     sink: Callable[[DataFrame, int], None] | None = None,
     trigger: dict | None = None,
+    busy: Sequence[str] = (),
 ) -> list[StreamingQuery]:
-    """Start all three queries of the streaming job; ``trigger`` says when micro-batches run."""
+    """Start all three queries of the streaming job; ``trigger`` says when micro-batches run.
+
+    ``busy`` are ids that send a large share of the messages, as
+    :func:`bytemeter.operators.enrich.busy_ids` finds them in the archive.
+    """
     common = {"flush_at_end": flush_at_end, "trigger": trigger}
     return [
         *start_archive(records, out, **common),
-        start_totals(records, users, out, **common, state_partitions=state_partitions, sink=sink),
+        start_totals(records, users, out, **common, state_partitions=state_partitions, sink=sink, busy=busy),
     ]
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from bytemeter import schemas
 from bytemeter.operators.stream_replay import replay
 from bytemeter.plans.stream_reports import joined_feed
-from bytemeter.operators.enrich import known_user_stream
+from bytemeter.operators.enrich import busy_ids, known_user_stream
 from bytemeter.sources.archive import read_archive
 from bytemeter.sources.feed import read_kafka, replay_feed
 from bytemeter.sources.live_archive import LiveArchive
@@ -175,20 +175,25 @@ def test_archive_is_compacted_between_two_runs_of_the_stream(spark, scratch, rec
     assert read_archive(spark, out.archive_path).count() == 11
 
 
-def test_a_busy_id_is_joined_in_many_tasks(spark):
-    rows = messages(spark, [(i, "chat", "u1", "A", i) for i in range(400)]).drop("year", "month", "day", "hour")
-    users = spark.createDataFrame([("u1", "Ann", "a@example.com", 100)], schemas.USERS)
+def test_only_busy_ids_are_joined_in_many_tasks(spark):
+    rows = [(i, "chat", "u1", "A", i) for i in range(400)] + [(i, "chat", f"u{i}", "A", i) for i in range(2, 300)]
+    sent = messages(spark, rows + [(1, "chat", None, "A", 1)]).select(*schemas.MESSAGE_FIELDS)
+    users = spark.createDataFrame([(f"u{i}", "Ann", "a@example.com", 100) for i in range(1, 300)], schemas.USERS)
+    busy = busy_ids(sent)
+    assert busy == ["u1"] and busy_ids(sent.limit(0)) == []
     settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
     before = {name: spark.conf.get(name) for name in settings}
     try:
         for name, value in settings.items():
             spark.conf.set(name, value)
-        joined = known_user_stream(rows, users).groupBy(F.spark_partition_id()).count().collect()
+        joined = known_user_stream(sent, users, busy=busy)
+        tasks = joined.where("id = 'u1'").groupBy(F.spark_partition_id()).count().collect()
+        assert spark_rows(joined) == spark_rows(known_user_stream(sent, users)) == spark_rows(sent.where("id is not null"))
     finally:
         for name, value in before.items():
             spark.conf.set(name, value)
-    assert sum(row["count"] for row in joined) == 400
-    assert len(joined) > 3
+    assert sum(row["count"] for row in tasks) == 400
+    assert len(tasks) > 3
 
 
 def test_kafka_options():
