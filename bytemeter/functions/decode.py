@@ -45,14 +45,24 @@ def parse_value(value: Column) -> Column:
     return F.from_json(value.cast("string"), _PARSE_SCHEMA, _JSON_OPTIONS)
 
 
+def parse_value_as(value: Column, fields: str) -> Column:
+    """A binary value's top-level fields, in the types that ``fields`` declares, with the corrupt-record flag."""
+    return F.from_json(value.cast("string"), f"{fields}, {_CORRUPT} string", _JSON_OPTIONS)
+
+
+def is_whole_object(value: Column, parsed: Column) -> Column:
+    """True if a binary value is UTF-8 text of one JSON object, which was ``parsed`` in full."""
+    text = value.cast("string")
+    return F.is_valid_utf8(text) & parsed.getField(_CORRUPT).isNull() & is_one_object(text)
+
+
 def text_fields(value: Column, names: list[str]) -> Column:
     """A struct of the named top-level fields of a binary value, each NULL unless it is text.
 
     All are NULL if the value is not one JSON object.
     """
-    schema = ", ".join([*(f"{name} variant" for name in names), f"{_CORRUPT} string"])
-    parsed = F.from_json(value.cast("string"), schema, _JSON_OPTIONS)
-    whole = F.is_valid_utf8(value.cast("string")) & parsed.getField(_CORRUPT).isNull() & is_one_object(value.cast("string"))
+    parsed = parse_value_as(value, ", ".join(f"{name} variant" for name in names))
+    whole = is_whole_object(value, parsed)
     return F.struct(
         *[
             F.when(
@@ -75,7 +85,7 @@ def is_one_object(text: Column) -> Column:
     """
     in_object = F.get_json_object(F.concat(F.lit('{"m":'), text, F.lit(',"last":1}')), "$.last")
     in_array = F.json_array_length(F.concat(F.lit("["), text, F.lit("]")))
-    ends_first = F.locate("}", text) == F.length(F.rtrim(text))
+    ends_first = F.nullif(F.locate("}", text), F.lit(0)) == F.length(F.rtrim(text))
     return F.coalesce(ends_first | ((in_array == 1) & (in_object == "1")), F.lit(False))
 
 

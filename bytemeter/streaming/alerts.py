@@ -5,7 +5,8 @@ records arrive and alerts at the record that takes it over the quota, once for
 each email, quota and UTC hour of event time, even if usage falls back later.
 
 Late records count, however late, so the state keeps one small row for each
-email, quota and hour. It lies in the checkpoint: a restart goes on from there,
+email, quota and hour. With a lateness given, an hour's rows go once no record of it
+can count any more, and the state stops growing. It lies in the checkpoint: a restart goes on from there,
 and a repeated micro-batch replaces the alerts it wrote before.
 """
 
@@ -28,9 +29,19 @@ from bytemeter.streaming.jobs import start_query, totals_sink
 ARRIVAL_ORDER = ["arrived", "topic", "partition", "offset"]
 
 
-def first_excess(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """The alert of one email, quota and hour, if these records take its usage over the quota for the first time."""
+def first_excess(
+    key: tuple, parts: Iterator[pd.DataFrame], state: GroupState, expires: bool = False
+) -> Iterator[pd.DataFrame]:
+    """The alert of one email, quota and hour, if these records take its usage over the quota for the first time.
+
+    With ``expires``, the state goes when the watermark passes the hour's end.
+    """
+    if state.hasTimedOut:
+        state.remove()
+        return
     email, quota, hour = key
+    if expires:
+        state.setTimeoutTimestamp((int(hour) + HOUR_SECONDS) * 1000)
     usage, alerted = state.get if state.exists else (0, False)
     columns = [*ARRIVAL_ORDER, "bytes"]
     # After the alert nothing is kept of further records.
@@ -48,25 +59,32 @@ def first_excess(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -
         )
 
 
-def quota_alerts(records: DataFrame, users: DataFrame, busy: Sequence[str] = ()) -> DataFrame:
+def quota_alerts(records: DataFrame, users: DataFrame, busy: Sequence[str] = (), lateness: str | None = None) -> DataFrame:
     """Streaming alerts: email, quota, timestamp (the hour), usage at the alert and alert_time.
 
-    Records without time or bytes don't count, and a NULL quota never alerts.
+    Records without time or bytes don't count, and a NULL quota never alerts. With a
+    ``lateness`` such as ``2 days``, records whose event time lies further than that
+    behind the newest of earlier micro-batches don't count either.
     """
     place = ["topic", "partition", "offset"]
     messages = with_decoded(records, keep=["kafka_time", *place]).where(~F.col("rejected")).drop("rejected")
     joined = known_user_stream(messages, users, details=["email", "quota"], busy=busy)
     hour = F.col("timestamp") - F.pmod(F.col("timestamp"), F.lit(HOUR_SECONDS))
+    counted = joined.where("timestamp IS NOT NULL AND bytes IS NOT NULL AND quota IS NOT NULL").select(
+        "email", "quota", hour.alias("hour"), F.unix_micros("kafka_time").alias("arrived"), *place, "bytes",
+        F.timestamp_seconds("timestamp").alias("event_time"),
+    )
+    if lateness:
+        counted = counted.withWatermark("event_time", lateness)
+    expires = lateness is not None
     return (
-        joined.where("timestamp IS NOT NULL AND bytes IS NOT NULL AND quota IS NOT NULL")
-        .select("email", "quota", hour.alias("hour"), F.unix_micros("kafka_time").alias("arrived"), *place, "bytes")
-        .groupBy("email", "quota", "hour")
+        counted.groupBy("email", "quota", "hour")
         .applyInPandasWithState(
-            first_excess,
+            lambda key, parts, state: first_excess(key, parts, state, expires),
             "email string, quota long, hour long, usage long, arrived long",
             "usage long, alerted boolean",
             "append",
-            GroupStateTimeout.NoTimeout,
+            GroupStateTimeout.EventTimeTimeout if expires else GroupStateTimeout.NoTimeout,
         )
         .select("email", "quota", F.timestamp_seconds("hour").alias("timestamp"), "usage", F.timestamp_micros("arrived").alias("alert_time"))
     )
@@ -82,10 +100,11 @@ def start_quota_alerts(
     trigger: dict | None = None,
     state_partitions: int | None = None,
     busy: Sequence[str] = (),
+    lateness: str | None = None,
 ) -> StreamingQuery:
     """Start the alert query, which adds each micro-batch's alerts to ``table``."""
     writer = (
-        quota_alerts(records, users, busy)
+        quota_alerts(records, users, busy, lateness)
         .writeStream.outputMode("append")
         .foreachBatch(totals_sink(table, key=schemas.QUOTA_KEY))
         .option("checkpointLocation", checkpoint)
