@@ -154,7 +154,7 @@ def check_blocks(members: DataFrame, similarity: float) -> DataFrame:
             parts[part].append(i)
         found = []
         for at in map(np.array, parts.values()):
-            at = at[np.argsort(ids[at])]
+            at = at[np.unique(ids[at], return_index=True)[1]]  # a repeated row is compared once
             sets = [shingles(table["text"][int(i)].as_py()) for i in at]
             links, root = linked(sets, weights[at], similarity, sides[at] if across[at[0]] else None)
             found.append((ids[at], links, ids[at][root]))
@@ -170,7 +170,8 @@ def similar_documents(docs: DataFrame, similarity: float = SIMILARITY, recall: f
     at least ``similarity``. Returns doc_id, class_id (the least doc_id that links
     lead to, its own if it has none) and n_links (how many other rows it is
     linked with). Null and empty texts are copies of each other. A row with a null
-    id takes part through its copies only.
+    id takes part through its copies only. Repeated rows are copies; of an id with
+    different texts, one is compared with other documents.
     """
     bands = band_count(similarity, recall)
     signed = kept(set_signatures(docs, bands))

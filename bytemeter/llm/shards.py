@@ -18,8 +18,8 @@ ROWS_PER_GROUP = 250_000
 
 def shard_score(key: Column, shard: int, weight: float) -> Column:
     """A key's score for one shard: weight / -ln(u), u uniform between 0 and 1."""
-    bits = F.shiftrightunsigned(F.xxhash64(F.lit(shard), key), 11)
-    return F.lit(float(weight)) / -F.log((bits + F.lit(0.5)) / F.lit(float(1 << 53)))
+    bits = F.shiftrightunsigned(F.xxhash64(F.lit(shard), key), 12)  # so that no u is rounded to 1
+    return F.lit(float(weight)) / -F.log((bits + F.lit(0.5)) / F.lit(float(1 << 52)))
 
 
 def rendezvous_shard(key: Column, weights: Sequence[float]) -> Column:

@@ -52,7 +52,7 @@ def judge_urls(urls: DataFrame, rules: DataFrame, default: str = "allow") -> Dat
     rule's. The longest fitting rule gives the verdict; of equally long ones the
     one with the longer host, then ``block``. Without a rule the verdict is
     ``default``. Returns page_id, host, path, rule (host and path, or null) and
-    verdict, one row for each distinct page_id, host and path.
+    verdict for each row of ``urls``, repeated ones included.
     """
     parts = url_parts(urls)
     rules = rules.where("host is not null and path is not null and verdict is not null").select(
@@ -83,9 +83,11 @@ def judge_urls(urls: DataFrame, rules: DataFrame, default: str = "allow") -> Dat
         rules, (short(expressions) == short(rules)) & (expressions["digest"] == rules["digest"])
     ).select(*key, ranked.alias("ranked"))
     return (
-        found.unionByName(parts, allowMissingColumns=True)  # so a URL without a rule stays
+        # The URLs themselves are added, so that one without a rule stays and repeated rows are counted.
+        found.unionByName(parts.withColumn("rows", F.lit(1)), allowMissingColumns=True)
         .groupBy(*key)
-        .agg(F.max("ranked").alias("best"))
+        .agg(F.max("ranked").alias("best"), F.sum("rows").cast("int").alias("rows"))
+        .withColumn("rows", F.explode(F.array_repeat(F.lit(True), F.col("rows"))))
         .select(*key, F.col("best.rule").alias("rule"), F.coalesce("best.verdict", F.lit(default)).alias("verdict"))
     )
 

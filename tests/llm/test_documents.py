@@ -42,6 +42,13 @@ def test_near_copies_match_all_pairs(docs, rows, monkeypatch):
         assert found[i] == (min(group), len(near[i]))
 
 
+def test_repeated_rows_are_linked_once(spark):
+    base = passage(1, 120)
+    docs = spark.createDataFrame([(5, base), (5, base), (9, base + " more"), (7, passage(2, 50))], "doc_id long, text string")
+    found = near_copies.similar_documents(docs).collect()
+    assert sorted((r.doc_id, r.class_id, r.n_links) for r in found) == [(5, 5, 2), (5, 5, 2), (7, 7, 0), (9, 5, 2)]
+
+
 def test_components_of_a_long_path(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(50, 50), (60, 61), (61, 60)], "u long, v long")
     found = {r.node: r.component for r in connected_components(edges).collect()}
@@ -98,8 +105,10 @@ def test_url_rules(spark):
         "http://a.ORG/x", "https://example.org/es/1", "http://m.example.org/en/12?q", "http://notexample.org/en/2#a", "http://org", "x.org/es/",
         None, "ftp://shop.com/de/", "ftp://shop.com?/de/", "http://com/fr/",
     ]
-    table = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
-    found = {r.page_id: (r.host, r.rule, r.verdict) for r in url_rules.judge_urls(table, url_rules.rule_table(spark, url_rules.RULES)).collect()}
+    table = spark.createDataFrame([*enumerate(urls), (1, urls[1]), (4, urls[4])], "page_id long, url string")
+    rows = url_rules.judge_urls(table, url_rules.rule_table(spark, url_rules.RULES)).collect()
+    assert len(rows) == len(urls) + 2
+    found = {r.page_id: (r.host, r.rule, r.verdict) for r in rows}
     assert found == {
         0: ("a.org", "org/", "allow"), 1: ("example.org", "example.org/es/", "block"), 2: ("m.example.org", "example.org/en/1", "block"),
         3: ("notexample.org", "org/", "allow"), 4: ("org", None, "allow"), 5: ("", None, "allow"), 6: ("", None, "allow"),
@@ -128,3 +137,15 @@ def test_language_of_odd_texts(spark):
     learnt = language.learn_languages(spark.createDataFrame([(i, "der und die" if i % 2 else "the and of", "de" if i % 2 else "en") for i in range(40)], "doc_id long, text string, lang string"))
     odd = spark.createDataFrame([(1, None), (2, ""), (3, "12 !"), (4, "und der"), (None, "the of")], "doc_id long, text string")
     assert {r.doc_id: r.lang_pred for r in language.identify_languages(odd, learnt).collect()} == {1: "und", 2: "und", 3: "und", 4: "de", None: "en"}
+
+
+def test_empty_tables(spark, docs):
+    none, items = docs.limit(0), spark.createDataFrame([("a", "one two")], "item_id string, text string")
+    pages, rules = spark.createDataFrame([(1, "http://a.org/")], "page_id long, url string"), url_rules.rule_table(spark, url_rules.RULES)
+    assert near_copies.similar_documents(none).count() == 0
+    assert decontaminate.contamination(none, items).count() == 0
+    assert not any(r.contaminated for r in decontaminate.contamination(docs, items.limit(0)).collect())
+    assert shards.assign_shards(none, [1.0, 1.0]).count() == 0
+    assert search.top_documents(none, "doc_id % 2 = 0").count() == 0
+    assert url_rules.judge_urls(pages.limit(0), rules).count() == 0
+    assert [r.verdict for r in url_rules.judge_urls(pages, rules.limit(0)).collect()] == ["allow"]
