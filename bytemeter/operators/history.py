@@ -7,11 +7,14 @@ which entries are loaded doesn't matter.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bytemeter import schemas
 from bytemeter.functions.time import HOUR_SECONDS
+from bytemeter.operators.enrich import known_user_stream
 from bytemeter.operators.metrics import quota_violations, summed_per_key
 
 
@@ -55,3 +58,18 @@ def quota_violations_in_force(messages: DataFrame, periods: DataFrame) -> DataFr
     hour_end = F.timestamp_seconds(F.col("timestamp") + F.lit(HOUR_SECONDS))
     in_force = (F.col("valid_from") < hour_end) & (F.col("valid_to").isNull() | (F.col("valid_to") >= hour_end))
     return quota_violations(usage.join(periods, "id").where(in_force), HOUR_SECONDS)
+
+
+def messages_as_provisioned(messages: DataFrame, changes: DataFrame, busy: Sequence[str] = ()) -> DataFrame:
+    """Messages of users known when they arrived, with the details in force at their ``kafka_time``.
+
+    Periods of a user don't overlap, so a message joins once at most. One that
+    arrives before its user's first change stays out. ``busy`` ids are joined in
+    many tasks.
+    """
+    details = [*schemas.USER_DETAILS, "valid_from", "valid_to"]
+    joined = known_user_stream(messages, user_periods(changes), details, busy)
+    in_force = (F.col("valid_from") <= F.col("kafka_time")) & (
+        F.col("valid_to").isNull() | (F.col("kafka_time") < F.col("valid_to"))
+    )
+    return joined.where(in_force).drop("valid_from", "valid_to")

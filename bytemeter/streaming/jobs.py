@@ -33,6 +33,7 @@ from bytemeter import schemas
 from bytemeter.functions.decode import rejected_records, with_decoded
 from bytemeter.functions.time import calendar_columns
 from bytemeter.operators.enrich import known_user_stream
+from bytemeter.operators.history import messages_as_provisioned
 from bytemeter.operators.metrics import tagged_keys
 from bytemeter.sources.live_archive import LiveArchive
 from bytemeter.sources.stores import REPEAT_SAFE, ROWS_PER_FILE, publish
@@ -70,7 +71,21 @@ def five_minute_totals(records: DataFrame, users: DataFrame, busy: Sequence[str]
     pairs so one stateful aggregation serves all three metrics.
     """
     messages = with_decoded(records, keep=[]).where(~F.col("rejected")).select(*schemas.MESSAGE_FIELDS)
-    joined = known_user_stream(messages, users, busy=busy)
+    return window_totals(known_user_stream(messages, users, busy=busy))
+
+
+def five_minute_totals_as_provisioned(records: DataFrame, changes: DataFrame, busy: Sequence[str] = ()) -> DataFrame:
+    """The same totals over messages whose user was in the log of ``changes`` when they arrived.
+
+    With a log read by :func:`bytemeter.sources.feed.read_growing`, users that are
+    added while the stream runs count from then on.
+    """
+    decoded = with_decoded(records, keep=["kafka_time"]).where(~F.col("rejected"))
+    return window_totals(messages_as_provisioned(decoded.select(*schemas.MESSAGE_FIELDS, "kafka_time"), changes, busy))
+
+
+def window_totals(joined: DataFrame) -> DataFrame:
+    """Streaming 5-minute totals of messages that are joined to their users."""
     events = (
         joined.where(F.col("timestamp").isNotNull())
         .select(F.timestamp_seconds("timestamp").alias("event_time"), "bytes", "antenna_id", "app", "id")
@@ -169,10 +184,14 @@ def start_totals(
     sink: Callable[[DataFrame, int], None] | None = None,
     state_partitions: int | None = None,
     busy: Sequence[str] = (),
+    totals: Callable[..., DataFrame] = five_minute_totals,
 ) -> StreamingQuery:
-    """Start the 5-minute totals query publishing to the bytes table; ``busy`` ids are joined in many tasks."""
+    """Start the 5-minute totals query publishing to the bytes table; ``busy`` ids are joined in many tasks.
+
+    With :func:`five_minute_totals_as_provisioned` as ``totals``, ``users`` is the log of their changes.
+    """
     writer = (
-        five_minute_totals(records, users, busy)
+        totals(records, users, busy)
         .writeStream.outputMode("append")
         .foreachBatch(sink or totals_sink(out.bytes_table, out.mode))
         .option("checkpointLocation", out.checkpoint("totals"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import glob
 import os
+from datetime import datetime, timezone
 from unittest.mock import MagicMock
 
 import pytest
@@ -15,10 +16,18 @@ from bytemeter.operators.stream_replay import replay
 from bytemeter.plans.stream_reports import joined_feed
 from bytemeter.operators.enrich import busy_ids, known_user_stream
 from bytemeter.sources.archive import read_archive
-from bytemeter.sources.feed import read_kafka, replay_feed
+from bytemeter.sources.feed import read_growing, read_kafka, replay_feed
 from bytemeter.sources.live_archive import LiveArchive
 from bytemeter.sources.streamed import StreamedTable
-from bytemeter.streaming.jobs import StreamOutputs, drain, start_archive, start_totals, start_usage_job
+from bytemeter.streaming.jobs import (
+    StreamOutputs,
+    drain,
+    five_minute_totals_as_provisioned,
+    start_archive,
+    start_totals,
+    start_usage_job,
+    totals_sink,
+)
 from tests.oracle import spark_rows
 from tests.rows import T, feed_rows, messages
 
@@ -196,6 +205,33 @@ def test_only_busy_ids_are_joined_in_many_tasks(spark):
     assert len(tasks) > 3
 
 
+def test_users_count_from_when_they_are_provisioned(spark, scratch):
+    """Made-up users: u1 from the start, u2 and a new quota of u1 added while the stream runs."""
+    sent = [[msg(0, 1), msg(1, 100, "u2")], [msg(2, 2), msg(3, 200, "u2")], [msg(4, 4), msg(5, 400, "u2")], [msg(900, 8)], [msg(901, 8)]]
+    feed, log = os.path.join(scratch, "feed"), os.path.join(scratch, "log")
+    spark.createDataFrame(feed_rows(sent), schemas.FEED).coalesce(1).write.parquet(feed)
+
+    def provision(*changes):
+        rows = [(no, datetime.fromtimestamp(T + at, tz=timezone.utc), uid, "Ann", "a@example.com", quota) for no, at, uid, quota in changes]
+        named = spark.createDataFrame(rows, "change_no long, changed_at timestamp, id string, name string, email string, quota long")
+        named.select(*schemas.USER_CHANGES.fieldNames()).coalesce(1).write.mode("append").parquet(log)
+
+    out = _outputs(spark, scratch)
+    publish = totals_sink(out.bytes_table)
+
+    def sink(batch, batch_id):
+        if batch_id == 0:
+            provision((2, 7200, "u2", 5), (3, 3600, "u1", 7), (4, 9000, "u2", 5))
+        publish(batch, batch_id)
+
+    provision((1, -60, "u1", 100))
+    changes = read_growing(spark, log, schemas.USER_CHANGES)
+    settings = {"totals": five_minute_totals_as_provisioned, "sink": sink, "state_partitions": 2}
+    drain([start_totals(replay_feed(spark, feed, until="2021-02-20T21:00:00Z"), changes, out, flush_at_end=False, **settings)])
+    drain([start_totals(replay_feed(spark, feed), changes, out, **settings)])
+    assert [(t, key, value) for kind, t, key, value in _published(out) if kind == schemas.USER_TOTAL] == [(0, "u1", 7), (0, "u2", 400)]
+
+
 def test_kafka_options():
     session = MagicMock()
     reader = session.readStream.format.return_value
