@@ -195,3 +195,41 @@ def antenna_silences(spark: SparkSession, root: str, least_seconds: int = LEAST_
             F.timestamp_seconds("next").alias("silent_until"), "seconds",
         )
     )
+
+
+# Greatest time in seconds between two messages that still counts as a move.
+GREATEST_GAP = 1800
+
+
+def antenna_handovers(spark: SparkSession, root: str, greatest_gap: int = GREATEST_GAP) -> DataFrame:
+    """How often users move from one antenna to another, and how many users do.
+
+    A move is two successive messages of one id from different antennas, at most
+    ``greatest_gap`` seconds apart. Time is cut into spans of that length, so a move
+    lies within a span or leads from a span's last message to the first one of the next.
+    A busy id is thereby spread over as many groups as it has spans.
+    """
+    place = F.struct("timestamp", "antenna_id")
+    sent = (
+        Tables(spark, root)
+        .usage_archive()
+        .where(
+            F.col("id").isNotNull()
+            & F.col("antenna_id").isNotNull()
+            & F.col("timestamp").between(schemas.MIN_EVENT_SECONDS, schemas.MAX_EVENT_SECONDS)
+        )
+        .select("id", F.expr(f"timestamp div {int(greatest_gap)}").alias("span"), place.alias("here"))
+        .distinct()
+    )
+    within = sent.withColumn("next", F.lead("here").over(Window.partitionBy("id", "span").orderBy("here")))
+    ends = sent.groupBy("id", "span").agg(F.min("here").alias("first"), F.max("here").alias("here"))
+    between = ends.withColumn("next", F.lead("first").over(Window.partitionBy("id").orderBy("span")))
+    steps = within.select("id", "here", "next").unionByName(between.select("id", "here", "next"))
+    return (
+        steps.where(F.col("next.antenna_id") != F.col("here.antenna_id"))
+        .where(F.col("next.timestamp") - F.col("here.timestamp") <= greatest_gap)
+        .groupBy(F.col("here.antenna_id").alias("from_antenna"), F.col("next.antenna_id").alias("to_antenna"), "id")
+        .agg(F.count(F.lit(1)).alias("moves"))
+        .groupBy("from_antenna", "to_antenna")
+        .agg(F.sum("moves").alias("moves"), F.count("id").alias("users"))
+    )
