@@ -132,6 +132,31 @@ QUOTA_ALERTS = T.StructType(
     ]
 )
 
+# Device messages by micro-batch: how often each was delivered, and whether it was new then.
+DELIVERIES = T.StructType(
+    [
+        T.StructField("digest", T.StringType()),
+        *MESSAGE.fields,
+        T.StructField("deliveries", T.LongType()),
+        T.StructField("first", T.BooleanType()),
+        T.StructField("event_hour", T.LongType()),
+    ]
+)
+
+# The streaming job's micro-batches: what came, what was left out, the watermark after it, and its duration.
+STREAM_PROGRESS = T.StructType(
+    [
+        T.StructField("number", T.LongType()),
+        T.StructField("arrival_hour", T.TimestampType()),
+        T.StructField("records", T.LongType()),
+        T.StructField("rejected", T.LongType()),
+        T.StructField("unmatched", T.LongType()),
+        T.StructField("late", T.LongType()),
+        T.StructField("watermark", T.TimestampType()),
+        T.StructField("seconds", T.DoubleType()),
+    ]
+)
+
 # Metric tags and the message column each one totals by.
 ANTENNA_TOTAL = "antenna_total_bytes"
 APP_TOTAL = "app_total_bytes"

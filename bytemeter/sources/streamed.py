@@ -95,12 +95,17 @@ class StreamedTable:
             rows = rows.where((F.col("query_id") != query_id) | (F.col("batch_id") > last))
         return rows
 
-    def find(self) -> DataFrame | None:
-        """All rows; None if nothing was ever written here."""
+    def find(self, running: tuple[str, int] | None = None) -> DataFrame | None:
+        """All rows; None if nothing was ever written here.
+
+        What the ``running`` query and micro-batch wrote is left out.
+        """
         segments = self._segments()
         rows = self._not_covered(segments)
         if rows is None:
             return None
+        if running:
+            rows = rows.where((F.col("query_id") != running[0]) | (F.col("batch_id") != running[1]))
         rows = rows.select(*self.schema.names)
         if segments:
             held = self._stored("compacted", self._layout(("segment", "string")))
@@ -112,6 +117,14 @@ class StreamedTable:
         rows = self.find()
         return self.spark.createDataFrame([], self.schema) if rows is None else rows
 
+    def read_before(self, batch_id: int) -> DataFrame:
+        """All rows but those that this micro-batch wrote in a failed attempt; for ``foreachBatch``."""
+        rows = self.find((self._running_query(), batch_id))
+        return self.spark.createDataFrame([], self.schema) if rows is None else rows
+
+    def _running_query(self) -> str:
+        return self.spark.sparkContext.getLocalProperty("sql.streaming.queryId") or "none"
+
     def has_query(self, query_id: str) -> bool:
         """Whether a query of this id has written rows here."""
         rows = self._stored("arrived", self._layout(("query_id", "string"), ("batch_id", "long")))
@@ -130,7 +143,7 @@ class StreamedTable:
 
     def write_micro_batch(self, rows: DataFrame, batch_id: int, query_id: str | None = None) -> None:
         """Store one micro-batch's rows; for ``foreachBatch``, in which the query's id is known."""
-        query_id = query_id or rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId") or "none"
+        query_id = query_id or self._running_query()
         rows, erased = rows.select(*self.schema.names), self.erased_ids()
         if erased is not None:
             rows = rows.join(erased, belongs_to(erased, self.schema.names), "left_anti")

@@ -152,13 +152,22 @@ def start_query(spark: SparkSession, writer, flush_at_end: bool, state_partition
 
 
 def start_archive(
-    records: DataFrame, out: StreamOutputs, *, flush_at_end: bool = True, trigger: dict | None = None
+    records: DataFrame,
+    out: StreamOutputs,
+    *,
+    flush_at_end: bool = True,
+    trigger: dict | None = None,
+    sink: Callable[[DataFrame, int], None] | None = None,
 ) -> list[StreamingQuery]:
-    """Start the archive and reject queries."""
+    """Start the archive and reject queries.
+
+    A ``sink`` of one's own takes in the raw records, such as
+    :func:`bytemeter.streaming.progress.logged_archive`, which also logs each micro-batch.
+    """
     spark = records.sparkSession
     archive = (
-        archived_rows(records)
-        .writeStream.foreachBatch(LiveArchive(spark, out.archive_path).write_micro_batch)
+        (records if sink else archived_rows(records))
+        .writeStream.foreachBatch(sink or LiveArchive(spark, out.archive_path).write_micro_batch)
         .option("checkpointLocation", out.checkpoint("archive"))
         .queryName("archive")
     )
@@ -212,6 +221,7 @@ def start_usage_job(
     sink: Callable[[DataFrame, int], None] | None = None,
     trigger: dict | None = None,
     busy: Sequence[str] = (),
+    archive_sink: Callable[[DataFrame, int], None] | None = None,
 ) -> list[StreamingQuery]:
     """Start all three queries of the streaming job; ``trigger`` says when micro-batches run.
 
@@ -220,7 +230,7 @@ def start_usage_job(
     """
     common = {"flush_at_end": flush_at_end, "trigger": trigger}
     return [
-        *start_archive(records, out, **common),
+        *start_archive(records, out, **common, sink=archive_sink),
         start_totals(records, users, out, **common, state_partitions=state_partitions, sink=sink, busy=busy),
     ]
 
