@@ -28,6 +28,7 @@ from bytemeter.streaming.jobs import (
     start_usage_job,
     totals_sink,
 )
+from bytemeter.streaming.progress import logged_archive
 from tests.oracle import spark_rows
 from tests.rows import T, feed_rows, messages
 
@@ -205,6 +206,21 @@ def test_only_busy_ids_are_joined_in_many_tasks(spark):
     assert len(tasks) > 3
 
 
+def test_micro_batches_are_logged_over_a_restart(spark, scratch, recorded):
+    path, users = recorded
+    out, log = _outputs(spark, scratch), StreamedTable(spark, os.path.join(scratch, "log"), schemas.STREAM_PROGRESS)
+    for until in ("2021-02-20T22:00:00Z", None):
+        sink = logged_archive(LiveArchive(spark, out.archive_path), users, log)
+        drain(start_archive(replay_feed(spark, path, until=until), out, sink=sink))
+    rows = log.read().orderBy("arrival_hour").collect()
+    assert [(r.records, r.rejected, r.unmatched, r.late, int(r.watermark.timestamp()) - T) for r in rows] == [
+        (3, 0, 0, 0, 240), (1, 0, 0, 0, 299), (2, 0, 0, 0, 300), (1, 0, 0, 0, 340),
+        (3, 1, 1, 1, 340), (1, 0, 0, 0, 440), (1, 0, 0, 0, 600),
+    ]
+    assert [r.number for r in rows] == list(range(7)) and all(r.seconds > 0 for r in rows)
+    assert read_archive(spark, out.archive_path).count() == 11
+
+
 def test_users_count_from_when_they_are_provisioned(spark, scratch):
     """Made-up users: u1 from the start, u2 and a new quota of u1 added while the stream runs."""
     sent = [[msg(0, 1), msg(1, 100, "u2")], [msg(2, 2), msg(3, 200, "u2")], [msg(4, 4), msg(5, 400, "u2")], [msg(900, 8)], [msg(901, 8)]]
