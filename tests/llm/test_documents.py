@@ -61,16 +61,28 @@ def test_search_matches_scoring_all_documents(docs, rows):
     said, average = Counter(w for c in counts.values() for w in c), sum(lengths.values()) / len(rows)
     found = defaultdict(list)
     for r in search.top_documents(docs, "doc_id % 4 = 0", k=5).orderBy("query_id", "rank").collect():
-        found[r.query_id].append(r.score)
+        found[r.query_id].append((r.doc_id, r.score))
     for query in (i for i in counts if i % 4 == 0):
-        scores = [
-            sum(
+        scores = {
+            i: sum(
                 math.log1p((len(rows) - said[w] + 0.5) / (said[w] + 0.5)) * c[w] * 2.2 / (c[w] + 1.2 * (0.25 + 0.75 * lengths[i] / average))
                 for w in counts[query] if w in c
             )
             for i, c in counts.items()
-        ]
-        assert found[query] == pytest.approx(sorted((s for s in scores if s > 0), reverse=True)[:5])
+        }
+        # Equal texts have equal scores, so they come in the order of their ids.
+        best = sorted((i for i in scores if scores[i] > 0), key=lambda i: (-round(scores[i], 9), i))[:5]
+        assert [i for i, _ in found[query]] == best
+        assert [score for _, score in found[query]] == pytest.approx([scores[i] for i in best])
+
+
+def test_empty_tables_give_empty_results(spark, docs):
+    none = docs.limit(0)
+    items = spark.createDataFrame([("a", "one two")], "item_id string, text string")
+    assert search.top_documents(none, "doc_id % 4 = 0").isEmpty()
+    assert near_copies.similar_documents(none).isEmpty()
+    assert decontaminate.contamination(none, items).isEmpty()
+    assert not any(r.n_hit for r in decontaminate.contamination(docs, items.limit(0)).collect())
 
 
 def test_contaminated_words(spark, docs, rows):
