@@ -4,6 +4,7 @@ import math
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from bytemeter.llm import decontaminate, language, near_copies, quality, search, shards, url_rules
@@ -76,6 +77,42 @@ def test_search_matches_scoring_all_documents(docs, rows):
         assert [score for _, score in found[query]] == pytest.approx([scores[i] for i in best])
 
 
+def test_search_answers_once_for_each_task_whatever_its_shards_hold(docs, monkeypatch):
+    whole = search.top_documents(docs, "doc_id % 4 = 0", k=5).collect()
+    monkeypatch.setattr(search, "SHARD_TERMS", 100)  # so every task has many shards
+    monkeypatch.setattr(search, "FREQUENT_TERMS", 7)
+    assert sorted(search.top_documents(docs, "doc_id % 4 = 0", k=5).collect()) == sorted(whole)
+
+
+def test_search_shards_stay_within_their_number_of_terms(spark, monkeypatch):
+    held = []
+    monkeypatch.setattr(search, "SHARD_TERMS", 5_000)
+
+    class Measured(search.Shard):
+        def __init__(self, queries, ids, lengths, sizes, terms, counts):
+            held.append(len(terms))
+            super().__init__(queries, ids, lengths, sizes, terms, counts)
+
+    class Direct:
+        """Runs a task's function here, on 8 batches of 1,000 made-up documents with 10 terms each."""
+
+        sparkSession = spark
+
+        def coalesce(self, tasks):
+            return self
+
+        def mapInArrow(self, function, schema):
+            terms = pa.array([list(range(10))] * 1_000)
+            batches = [pa.RecordBatch.from_arrays([pa.array(range(i, i + 1_000)), pa.array([10] * 1_000), terms, terms], ["doc_id", "length", "terms", "counts"]) for i in range(0, 8_000, 1_000)]
+            return list(function(iter(batches)))
+
+    monkeypatch.setattr(search, "Shard", Measured)
+    queries = search.Queries(np.array([0]), np.arange(10), np.array([0, 10]), np.arange(10), np.ones(10), 10.0)
+    (found,) = search.search_shards(Direct(), queries, 3)
+    assert found["doc_id"].to_pylist() == [0, 1, 2]
+    assert sum(held) == 80_000 and max(held) <= 15_000
+
+
 def test_empty_tables_give_empty_results(spark, docs):
     none = docs.limit(0)
     items = spark.createDataFrame([("a", "one two")], "item_id string, text string")
