@@ -4,17 +4,20 @@ The hourly report tells of them after the hour. This query adds up usage as
 records arrive and alerts at the record that takes it over the quota, once for
 each email, quota and UTC hour of event time, even if usage falls back later.
 
-Late records count, however late, so the state keeps one small row for each
-email, quota and hour. With a lateness given, an hour's rows go once no record of it
-can count any more, and the state stops growing. It lies in the checkpoint: a restart goes on from there,
-and a repeated micro-batch replaces the alerts it wrote before.
+Late records count, however late, so the state keeps the usage of each email, quota
+and hour. The accounts of an hour are dealt to parts, whose usage is kept as one table
+and brought up to date in one go. With a lateness given, an hour's parts go once no
+record of it can count any more, and the state stops growing. It lies in the checkpoint:
+a restart goes on from there, and a repeated micro-batch replaces the alerts it wrote before.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -28,34 +31,60 @@ from bytemeter.streaming.jobs import start_query, totals_sink
 
 ARRIVAL_ORDER = ["arrived", "topic", "partition", "offset"]
 
+# Parts that an hour's accounts are dealt to. Running checkpoints depend on it.
+PARTS = 64
+
+ACCOUNT = ["email", "quota"]
+USAGE = pa.schema([("email", pa.string()), ("quota", pa.int64()), ("usage", pa.int64()), ("alerted", pa.bool_())])
+
+
+def packed(usage: pd.DataFrame) -> bytes:
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, USAGE) as writer:
+        writer.write_table(pa.Table.from_pandas(usage, USAGE, preserve_index=False))
+    return sink.getvalue().to_pybytes()
+
+
+def unpacked(stored: bytes) -> pd.DataFrame:
+    return pa.ipc.open_stream(bytes(stored)).read_pandas()
+
 
 def first_excess(
     key: tuple, parts: Iterator[pd.DataFrame], state: GroupState, expires: bool = False
 ) -> Iterator[pd.DataFrame]:
-    """The alert of one email, quota and hour, if these records take its usage over the quota for the first time.
+    """The alerts of one part of an hour: accounts that these records take over their quota for the first time.
 
     With ``expires``, the state goes when the watermark passes the hour's end.
     """
     if state.hasTimedOut:
         state.remove()
         return
-    email, quota, hour = key
+    hour, _ = key
     if expires:
         state.setTimeoutTimestamp((int(hour) + HOUR_SECONDS) * 1000)
-    usage, alerted = state.get if state.exists else (0, False)
-    columns = [*ARRIVAL_ORDER, "bytes"]
-    # After the alert nothing is kept of further records.
-    held = [part[columns] for part in parts if not alerted]
-    if alerted:
-        return
-    rows = pd.concat(held).sort_values(ARRIVAL_ORDER)
-    running = usage + rows["bytes"].cumsum().to_numpy()
-    over = running > quota
-    state.update((int(running[-1]), bool(over.any())))
-    if over.any():
-        first = over.argmax()
+    rows = pd.concat(parts)[[*ACCOUNT, *ARRIVAL_ORDER, "bytes"]].sort_values(ARRIVAL_ORDER)
+    if state.exists:
+        # What was used before comes first, as one more record of its account.
+        known = unpacked(state.get[0]).rename(columns={"usage": "bytes"}).assign(arrived=0)
+        rows = pd.concat([known, rows], ignore_index=True)
+        alerted = rows["alerted"].eq(True).to_numpy()
+        arrived = np.arange(len(rows)) >= len(known)
+    else:
+        alerted, arrived = np.zeros(len(rows), bool), np.ones(len(rows), bool)
+    account = rows.groupby(ACCOUNT, dropna=False, sort=False).ngroup().to_numpy()
+    usage = rows["bytes"].astype("int64").groupby(account).cumsum().to_numpy()
+    before = np.zeros(account.max() + 1, bool)
+    before[account[alerted]] = True
+    over = np.flatnonzero(arrived & (usage > rows["quota"].to_numpy()) & ~before[account])
+    over = over[np.unique(account[over], return_index=True)[1]]
+    before[account[over]] = True
+    last = len(rows) - 1 - np.unique(account[::-1], return_index=True)[1]
+    now = rows.iloc[last][ACCOUNT].assign(usage=usage[last], alerted=before[account[last]])
+    state.update((packed(now),))
+    if len(over):
+        first = rows.iloc[over]
         yield pd.DataFrame(
-            {"email": [email], "quota": [quota], "hour": [hour], "usage": [running[first]], "arrived": [rows["arrived"].iloc[first]]}
+            {"email": first["email"], "quota": first["quota"], "hour": hour, "usage": usage[over], "arrived": first["arrived"]}
         )
 
 
@@ -78,11 +107,12 @@ def quota_alerts(records: DataFrame, users: DataFrame, busy: Sequence[str] = (),
         counted = counted.withWatermark("event_time", lateness)
     expires = lateness is not None
     return (
-        counted.groupBy("email", "quota", "hour")
+        counted.withColumn("part", F.pmod(F.xxhash64(*ACCOUNT), F.lit(PARTS)))
+        .groupBy("hour", "part")
         .applyInPandasWithState(
             lambda key, parts, state: first_excess(key, parts, state, expires),
             "email string, quota long, hour long, usage long, arrived long",
-            "usage long, alerted boolean",
+            "usage binary",
             "append",
             GroupStateTimeout.EventTimeTimeout if expires else GroupStateTimeout.NoTimeout,
         )
