@@ -30,7 +30,7 @@ from bytemeter.streaming.jobs import (
 )
 from bytemeter.streaming.progress import logged_archive
 from tests.oracle import spark_rows
-from tests.rows import T, feed_rows, messages
+from tests.rows import T, feed_rows, messages, users
 
 
 def msg(t, b, uid="u1"):
@@ -258,3 +258,11 @@ def test_kafka_options():
         "kafka.bootstrap.servers": "broker:9092", "subscribe": "devices", "startingOffsets": "earliest",
         "failOnDataLoss": "true", "maxOffsetsPerTrigger": "500",
     }
+
+
+def test_joining_a_stream_sends_no_users_through_the_driver(spark):
+    sent = spark.createDataFrame([(1, "chat", "u1", "A", 5)], schemas.MESSAGE)
+    known = users(spark, [("u1", "Ann", "a@example.com", 100)])
+    for busy in ([], ["u1"]):
+        plan = known_user_stream(sent, known, busy=busy)._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan
