@@ -1,6 +1,7 @@
 """Document operators against brute force on small made-up tables with odd rows."""
 
 import math
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -113,6 +114,17 @@ def test_search_shards_stay_within_their_number_of_terms(spark, monkeypatch):
     assert sum(held) == 80_000 and max(held) <= 15_000
 
 
+def test_hashed_words_take_bounded_memory():
+    hashes = near_copies._WordHashes()
+    tracemalloc.start()
+    try:
+        for i in range(500_000):
+            hashes[f"word{i}"]
+        assert tracemalloc.get_traced_memory()[0] < 40_000_000
+    finally:
+        tracemalloc.stop()
+
+
 def test_empty_tables_give_empty_results(spark, docs):
     none = docs.limit(0)
     items = spark.createDataFrame([("a", "one two")], "item_id string, text string")
