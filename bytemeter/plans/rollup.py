@@ -48,7 +48,7 @@ class UsageRollup:
         hours = [row["result_hour"] for row in load.select("result_hour").distinct().collect()]
         if not hours:
             return
-        self.sums.write_micro_batch(load.hint("rebalance", "result_hour"), number, source)
+        self.sums.write_micro_batch(load, number, source)
         now = self.sums.read().where(F.col("result_hour").isin(hours))
         replace_changed_hours(added_up(now).withColumnRenamed("result_hour", "timestamp"), self.users.read(), self.out)
 

@@ -59,7 +59,7 @@ def write_once(table: StreamedTable):
                 known = known.where(listed | F.col("event_hour").isNull() if None in hours else listed)
             seen = known.where("first").select("digest", F.lit(True).alias("seen"))
             marked = sent.join(seen, "digest", "left").withColumn("first", F.col("seen").isNull())
-            table.write_micro_batch(marked.hint("rebalance", "event_hour"), batch_id)
+            table.write_micro_batch(marked, batch_id)
         finally:
             sent.unpersist()
 

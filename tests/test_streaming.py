@@ -12,6 +12,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from bytemeter import schemas
+from bytemeter.functions.time import calendar_columns
 from bytemeter.operators.stream_replay import replay
 from bytemeter.plans.stream_reports import joined_feed
 from bytemeter.operators.enrich import busy_ids, known_user_stream
@@ -266,3 +267,11 @@ def test_joining_a_stream_sends_no_users_through_the_driver(spark):
     for busy in ([], ["u1"]):
         plan = known_user_stream(sent, known, busy=busy)._jdf.queryExecution().executedPlan().toString()
         assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
+def test_a_micro_batch_writes_one_file_for_each_hour(spark, scratch):
+    table = LiveArchive(spark, os.path.join(scratch, "few-files"))
+    hours = spark.range(0, 4000, 1, 4).selectExpr("id div 4 % 5 * 3600 as timestamp", "'a' as app", "'u' as id", "'n' as antenna_id", "id as bytes")
+    table.write_micro_batch(hours.select("*", *calendar_columns("timestamp")), 0, "query")
+    assert table.read().count() == 4000
+    assert len(table.read().inputFiles()) == 5
