@@ -50,7 +50,7 @@ class UsageRollup:
             return
         self.sums.write_micro_batch(load, number, source)
         now = self.sums.read().where(F.col("result_hour").isin(hours))
-        replace_changed_hours(added_up(now).withColumnRenamed("result_hour", "timestamp"), self.users.read(), self.out)
+        replace_changed_hours(now.withColumnRenamed("result_hour", "timestamp"), self.users.read(), self.out)
 
     def usage(self) -> DataFrame:
         """hour, id, antenna_id, app, messages and bytes over all loads."""
