@@ -84,7 +84,9 @@ class HourlyTable(ParquetTable):
         return rows.select(*self.schema.fieldNames())
 
     def append(self, df: DataFrame) -> None:
-        self._filed(df).write.mode("append").partitionBy("result_hour").parquet(self.path)
+        # Else every task would write a file of its own for each hour.
+        filed = self._filed(df).hint("rebalance", "result_hour")
+        filed.write.mode("append").partitionBy("result_hour").parquet(self.path)
 
     def replace_hours(self, df: DataFrame, hours: DataFrame) -> None:
         """Put ``df`` in place of all rows of ``hours`` (timestamp); other hours stay untouched.
@@ -235,7 +237,7 @@ def publish(df: DataFrame, table, key: Sequence[str], mode: str = REPEAT_SAFE) -
         existing = existing.select(*[F.col(k).alias(f"_existing_{k}") for k in key])
         fresh = batch.join(existing, _null_safe_match(batch, existing, key), "left_anti")
         # Repartition, not coalesce: the comparison keeps its parallelism and
-        # only the write is cut down to a few files.
-        table.append(fresh.repartition(files))
+        # only the write is cut down to a few files. An hourly table deals out its rows itself.
+        table.append(fresh if isinstance(table, HourlyTable) else fresh.repartition(files))
     finally:
         batch.unpersist()
