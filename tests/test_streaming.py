@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import glob
+import json
 import os
 from datetime import datetime, timezone
 from unittest.mock import MagicMock
@@ -16,6 +17,7 @@ from bytemeter.functions.time import calendar_columns
 from bytemeter.operators.stream_replay import replay
 from bytemeter.plans.stream_reports import joined_feed
 from bytemeter.operators.enrich import busy_ids, known_user_stream
+from bytemeter.sources import replay as recording, streamed
 from bytemeter.sources.archive import read_archive
 from bytemeter.sources.feed import read_growing, read_kafka, replay_feed
 from bytemeter.sources.live_archive import LiveArchive
@@ -275,3 +277,24 @@ def test_a_micro_batch_writes_one_file_for_each_hour(spark, scratch):
     table.write_micro_batch(hours.select("*", *calendar_columns("timestamp")), 0, "query")
     assert table.read().count() == 4000
     assert len(table.read().inputFiles()) == 5
+
+
+def test_a_busy_hour_is_read_by_many_tasks():
+    reader = recording._ReplayReader({"path": "recording", "layout": json.dumps({"0": {"devices:0": [0, 199_999]}})})
+    slices = reader.partitions(reader.initialOffset(), reader.latestOffset())
+    assert len(slices) >= 4
+    assert (slices[0].first, slices[-1].last) == (0, 199_999)
+
+
+def test_a_busy_archive_hour_is_written_by_several_tasks(spark, scratch, monkeypatch):
+    monkeypatch.setattr(streamed, "ARRIVED_TASK_BYTES", 50_000)
+    sent = spark.range(0, 40_000, 1, 8).select(
+        F.lit(5).cast("long").alias("timestamp"), F.lit("chat").alias("app"), F.sha2(F.col("id").cast("string"), 256).alias("id"),
+        F.lit("A").alias("antenna_id"), F.col("id").alias("bytes"), *calendar_columns("timestamp"),
+    )
+    archive = LiveArchive(spark, os.path.join(scratch, "archive"))
+    before = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    archive.write_micro_batch(sent, 0, "q")
+    assert len(archive.read().inputFiles()) > 1
+    assert archive.read().agg(F.count("*"), F.sum("bytes")).first()[:] == (40_000, sum(range(40_000)))
+    assert spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") == before
