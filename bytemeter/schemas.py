@@ -49,6 +49,7 @@ FEED_COLUMNS = [f.name for f in FEED.fields]
 
 # Rejected records keep what identifies them in the topic, and the payload.
 REJECT_COLUMNS = ["topic", "partition", "offset", "kafka_time", "value"]
+REJECTS = T.StructType([FEED[c] for c in REJECT_COLUMNS])
 
 # Rejected records that were repaired, by their place in the topic, and the run that did it.
 REPAIRED_RECORDS = T.StructType([*(FEED[c] for c in ("topic", "partition", "offset")), *MESSAGE.fields, T.StructField("run", T.LongType())])

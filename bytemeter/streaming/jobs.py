@@ -1,12 +1,12 @@
 """The streaming job: decode the device topic, archive it, publish 5-minute totals.
 
-Three queries share one input (a Kafka topic, or a recorded copy replayed):
+Two queries share one input (a Kafka topic, or a recorded copy replayed):
 
 * the archive query appends every record that decodes, known user or not,
   to hour-partitioned Parquet (UTC), one folder per micro-batch, which a retry
-  replaces; the archive can be compacted while the stream goes on;
-* the reject query appends records that do not decode to their own Parquet
-  folder, instead of archiving them as all-NULL rows;
+  replaces; the archive can be compacted while the stream goes on. Records that
+  do not decode go to a reject table of their own, instead of being archived as
+  all-NULL rows;
 * the totals query joins messages to the users, sets a one-minute watermark
   on event time, sums bytes per 5-minute window for antenna, app and user
   in one stateful aggregation, and publishes each window once, when the
@@ -37,6 +37,7 @@ from bytemeter.operators.history import messages_as_provisioned
 from bytemeter.operators.metrics import tagged_keys
 from bytemeter.sources.live_archive import LiveArchive
 from bytemeter.sources.stores import REPEAT_SAFE, ROWS_PER_FILE, publish
+from bytemeter.sources.streamed import StreamedTable
 
 WATERMARK_DELAY = "1 minute"
 WINDOW = "5 minutes"
@@ -57,11 +58,6 @@ class StreamOutputs:
         return f"{self.checkpoint_root.rstrip('/')}/{query}"
 
 
-def archived_rows(records: DataFrame) -> DataFrame:
-    """Decoded messages with their UTC hour partition columns."""
-    return filed_by_hour(with_decoded(records, keep=[]))
-
-
 def filed_by_hour(decoded: DataFrame) -> DataFrame:
     """What the archive keeps of :func:`with_decoded` records."""
     return decoded.where(~F.col("rejected")).select(*schemas.MESSAGE_FIELDS, *calendar_columns("timestamp"))
@@ -155,6 +151,25 @@ def start_query(spark: SparkSession, writer, flush_at_end: bool, state_partition
                 spark.conf.set(k, v)
 
 
+def archive_sink(archive: LiveArchive, rejects: StreamedTable) -> Callable[[DataFrame, int], None]:
+    """foreachBatch callback that files a micro-batch of raw records in ``archive``, and what doesn't decode in ``rejects``.
+
+    Each record is read and decoded once for both.
+    """
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        decoded = with_decoded(batch, keep=schemas.REJECT_COLUMNS)
+        # The raw value is kept only where it is written.
+        held = decoded.withColumn("value", F.when(F.col("rejected"), F.col("value"))).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            archive.write_micro_batch(filed_by_hour(held), batch_id)
+            rejects.write_micro_batch(held.where(F.col("rejected")), batch_id)
+        finally:
+            held.unpersist()
+
+    return sink
+
+
 def start_archive(
     records: DataFrame,
     out: StreamOutputs,
@@ -163,28 +178,22 @@ def start_archive(
     trigger: dict | None = None,
     sink: Callable[[DataFrame, int], None] | None = None,
 ) -> list[StreamingQuery]:
-    """Start the archive and reject queries.
+    """Start the archive query, which also keeps the rejects.
 
     A ``sink`` of one's own takes in the raw records, such as
     :func:`bytemeter.streaming.progress.logged_archive`, which also logs each micro-batch.
+    The rejects then get a query of their own.
     """
     spark = records.sparkSession
-    archive = (
-        (records if sink else archived_rows(records))
-        .writeStream.foreachBatch(sink or LiveArchive(spark, out.archive_path).write_micro_batch)
-        .option("checkpointLocation", out.checkpoint("archive"))
-        .queryName("archive")
-    )
-    rejects = (
-        rejected_records(records)
-        .writeStream.format("parquet")
-        .option("path", out.rejects_path)
-        .option("checkpointLocation", out.checkpoint("rejects"))
-        .queryName("rejects")
-    )
-    if trigger:
-        archive, rejects = archive.trigger(**trigger), rejects.trigger(**trigger)
-    return [start_query(spark, archive, flush_at_end), start_query(spark, rejects, flush_at_end)]
+    rejects = StreamedTable(spark, out.rejects_path, schemas.REJECTS)
+    started = {"archive": (records, sink or archive_sink(LiveArchive(spark, out.archive_path), rejects))}
+    if sink:
+        started["rejects"] = (rejected_records(records), rejects.write_micro_batch)
+    queries = []
+    for name, (rows, write) in started.items():
+        writer = rows.writeStream.foreachBatch(write).option("checkpointLocation", out.checkpoint(name)).queryName(name)
+        queries.append(start_query(spark, writer.trigger(**trigger) if trigger else writer, flush_at_end))
+    return queries
 
 
 def start_totals(
@@ -227,7 +236,7 @@ def start_usage_job(
     busy: Sequence[str] = (),
     archive_sink: Callable[[DataFrame, int], None] | None = None,
 ) -> list[StreamingQuery]:
-    """Start all three queries of the streaming job; ``trigger`` says when micro-batches run.
+    """Start the queries of the streaming job; ``trigger`` says when micro-batches run.
 
     ``busy`` are ids that send a large share of the messages, as
     :func:`bytemeter.operators.enrich.busy_ids` finds them in the archive.

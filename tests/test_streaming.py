@@ -188,6 +188,17 @@ def test_archive_is_compacted_between_two_runs_of_the_stream(spark, scratch, rec
     assert read_archive(spark, out.archive_path).count() == 11
 
 
+def test_records_are_read_once_for_archive_and_rejects(spark, scratch, recorded):
+    path, _ = recorded
+    out = _outputs(spark, scratch)
+    queries = start_archive(replay_feed(spark, path), out)
+    drain(queries)
+    assert [query.name for query in queries] == ["archive"]
+    assert read_archive(spark, out.archive_path).count() == 11
+    rejects = StreamedTable(spark, out.rejects_path, schemas.REJECTS).read().collect()
+    assert [(r.topic, r.partition, r.offset, bytes(r.value)) for r in rejects] == [("devices", 0, 9, b"{oops")]
+
+
 def test_only_busy_ids_are_joined_in_many_tasks(spark):
     rows = [(i, "chat", "u1", "A", i) for i in range(400)] + [(i, "chat", f"u{i}", "A", i) for i in range(2, 300)]
     sent = messages(spark, rows + [(1, "chat", None, "A", 1)]).select(*schemas.MESSAGE_FIELDS)
