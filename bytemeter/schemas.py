@@ -136,7 +136,7 @@ QUOTA_ALERTS = T.StructType(
 # Device messages by micro-batch: how often each was delivered, and whether it was new then.
 DELIVERIES = T.StructType(
     [
-        T.StructField("digest", T.StringType()),
+        T.StructField("digest", T.BinaryType()),
         *MESSAGE.fields,
         T.StructField("deliveries", T.LongType()),
         T.StructField("first", T.BooleanType()),

@@ -32,16 +32,24 @@ def deliveries(records: DataFrame) -> DataFrame:
 
     Records that don't decode are left out; a message without event time has no hour.
     """
-    digest = F.sha2("value", 256).alias("digest")
+    digest = F.unhex(F.sha2("value", 256)).alias("digest")
     decoded = with_decoded(records.select("*", digest), keep=["digest"]).where(~F.col("rejected"))
     hour = F.col("timestamp") - F.pmod(F.col("timestamp"), F.lit(HOUR_SECONDS))
+    # Equal values have equal fields. Grouped by digest alone, rows lie as the comparison with known digests needs them.
     return (
-        decoded.groupBy("digest", *schemas.MESSAGE_FIELDS)
-        .agg(F.count(F.lit(1)).alias("deliveries"))
+        decoded.groupBy("digest")
+        .agg(F.any_value(F.struct(*schemas.MESSAGE_FIELDS)).alias("message"), F.count(F.lit(1)).alias("deliveries"))
+        .select("digest", "message.*", "deliveries")
         .withColumn("event_hour", hour)
     )
 
 
+def stored_digest() -> F.Column:
+    """The digest of a stored row; tables begun earlier hold some as hexadecimal text."""
+    digest = F.col("digest")
+    return F.when(F.length(digest) == 64, F.unhex(digest.cast("string"))).otherwise(digest)
+
+
 def write_once(table: StreamedTable):
     """foreachBatch callback that adds a micro-batch's deliveries to ``table``, marking each message's first.
 
@@ -57,7 +65,7 @@ def write_once(table: StreamedTable):
             if len(hours) <= HOURS_LISTED:
                 listed = F.col("event_hour").isin([hour for hour in hours if hour is not None])
                 known = known.where(listed | F.col("event_hour").isNull() if None in hours else listed)
-            seen = known.where("first").select("digest", F.lit(True).alias("seen"))
+            seen = known.where("first").select(stored_digest().alias("digest"), F.lit(True).alias("seen"))
             marked = sent.join(seen, "digest", "left").withColumn("first", F.col("seen").isNull())
             table.write_micro_batch(marked, batch_id)
         finally:

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
+from pyspark.sql import functions as F
+
 from bytemeter import schemas
 from bytemeter.sources.streamed import StreamedTable
 from bytemeter.streaming.deduplication import start_deduplication, usage_without_repeats, write_once
@@ -36,3 +39,19 @@ def test_messages_count_once_however_often_they_come(spark, scratch):
     for _ in range(2):
         write_once(table)(again, 0)
     assert usage()[-1] == (7200, "u1", 1, 5, 0, 0)
+
+
+def test_digests_are_stored_as_bytes_and_known_as_text(spark, scratch):
+    """A made-up message, first stored with its digest in hexadecimal, as earlier tables have it."""
+    rows = feed_rows([[{"timestamp": T, "app": "chat", "id": "u1", "antenna_id": "A", "bytes": 5}]])
+    digest = hashlib.sha256(rows[0][-1]).digest()
+    table = StreamedTable(spark, os.path.join(scratch, "once"), schemas.DELIVERIES, ["event_hour"])
+    write_once(table)(spark.createDataFrame(rows, schemas.FEED), 0)
+    stored = table.read().collect()
+    assert [bytes(r.digest) for r in stored] == [digest]
+
+    earlier = StreamedTable(spark, os.path.join(scratch, "earlier"), schemas.DELIVERIES, ["event_hour"])
+    as_text = table.read().withColumn("digest", F.lower(F.hex("digest")))
+    as_text.write.partitionBy("event_hour").parquet(os.path.join(earlier.path, "arrived/query_id=q/batch_id=0"))
+    write_once(earlier)(spark.createDataFrame(rows, schemas.FEED), 1)
+    assert sorted((len(r["digest"]), r["first"]) for r in earlier.read().select("digest", F.col("first")).collect()) == [(32, False), (64, True)]
