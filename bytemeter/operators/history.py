@@ -33,19 +33,22 @@ def user_periods(changes: DataFrame) -> DataFrame:
     """Each user's details with the half-open period in which they were in force.
 
     An entry that repeats the details in force starts no period. ``valid_to`` is
-    NULL for details still in force.
+    NULL for details still in force. NULL ids are left out. The log is shuffled and
+    sorted once for all steps.
     """
-    by_time = Window.partitionBy("id").orderBy("changed_at")
+    by_time = Window.partitionBy("id").orderBy("changed_at", "change_no")
     details = F.struct(*schemas.USER_DETAILS)
-    before = F.lag(details).over(by_time)
-    started = (
-        effective_changes(changes)
+    following, before = F.lead(F.struct("changed_at")).over(by_time), F.lag(details).over(by_time)
+    return (
+        changes.where(F.col("id").isNotNull())
+        .withColumn("following", following)
+        .where(F.col("following").isNull() | ~F.col("following").eqNullSafe(F.struct("changed_at")))
         .withColumn("starts", before.isNull() | ~details.eqNullSafe(before))
         .where("starts")
+        .withColumn("valid_to", F.lead("changed_at").over(by_time))
         .withColumnRenamed("changed_at", "valid_from")
+        .select(*schemas.USER_PERIODS.fieldNames())
     )
-    following = F.lead("valid_from").over(Window.partitionBy("id").orderBy("valid_from"))
-    return started.withColumn("valid_to", following).select(*schemas.USER_PERIODS.fieldNames())
 
 
 def quota_violations_in_force(messages: DataFrame, periods: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from bytemeter import schemas
 from bytemeter.functions.time import calendar_columns
+from bytemeter.operators.history import user_periods
 from bytemeter.operators.stream_replay import replay
 from bytemeter.plans.stream_reports import joined_feed
 from bytemeter.operators.enrich import busy_ids, known_user_stream
@@ -282,6 +283,13 @@ def test_joining_a_stream_sends_no_users_through_the_driver(spark):
         assert "SortMergeJoin" in plan and "Broadcast" not in plan
 
 
+def test_users_periods_take_one_shuffle(spark):
+    changes = spark.createDataFrame([], schemas.USER_CHANGES).unionByName(spark.range(3).selectExpr(
+        "id as change_no", "timestamp_seconds(id) as changed_at", "'u1' as id", "'Ann' as name", "'a@example.com' as email", "id as quota"))
+    plan = user_periods(changes)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1 and plan.count("Sort [") == 1
+
+
 def test_a_micro_batch_writes_one_file_for_each_hour(spark, scratch):
     table = LiveArchive(spark, os.path.join(scratch, "few-files"))
     hours = spark.range(0, 4000, 1, 4).selectExpr("id div 4 % 5 * 3600 as timestamp", "'a' as app", "'u' as id", "'n' as antenna_id", "id as bytes")
